@@ -44,3 +44,10 @@ def round_half_up(column: str | Column, scale: int) -> Column:
     """Half-up rounding of a decimal (``round`` on decimals is half up) or of a double."""
     col = F.col(column) if isinstance(column, str) else column
     return F.round(col, scale)
+
+
+def line_total(price: str | Column, quantity: str | Column) -> Column:
+    """Price times quantity as money, rounded half up to two decimals."""
+    p = F.col(price) if isinstance(price, str) else price
+    q = F.col(quantity) if isinstance(quantity, str) else quantity
+    return F.round(p.cast("decimal(18,2)") * q.cast("decimal(18,2)"), 2).cast(MONEY_TYPE)
