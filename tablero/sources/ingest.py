@@ -56,18 +56,44 @@ def split_valid(rows: DataFrame, checks: list[tuple[Column, str]], columns: list
     return good, bad
 
 
+def flag_missing(rows: DataFrame, column: str, parent: DataFrame, parent_column: str, flag: str) -> DataFrame:
+    """Like ``flag_unknown`` but with one direct left join against the parent keys.
+
+    Used on streams, where the rows can only meet static tables: the parent key set is joined to
+    each micro-batch.
+    """
+    keys = parent.select(F.col(parent_column).alias(column)).distinct().withColumn("_hit", F.lit(True))
+    return (
+        rows.join(keys, column, "left")
+        .withColumn(flag, F.col(column).isNotNull() & F.col("_hit").isNull())
+        .drop("_hit")
+    )
+
+
+def _rental_checks() -> list[tuple[Column, str]]:
+    return [
+        (F.col("_no_customer"), UNKNOWN_CUSTOMER),
+        (F.col("_no_copy"), UNKNOWN_COPY),
+        (F.coalesce(F.col("fecha_devolucion") < F.col("fecha_alquiler"), F.lit(False)), RETURN_BEFORE_RENTAL),
+    ]
+
+
 def clean_rentals(raw: DataFrame, cliente: DataFrame, inventario: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean rentals with ``mes``, quarantined rentals with ``motivo``)."""
     columns = [f.name for f in SCHEMAS["alquiler"].fields]
     rows = raw.select(*columns).distinct()
     rows = flag_unknown(rows, "id_cliente", cliente, "id_cliente", "_no_customer")
     rows = flag_unknown(rows, "id_inventario", inventario, "id_inventario", "_no_copy")
-    checks = [
-        (F.col("_no_customer"), UNKNOWN_CUSTOMER),
-        (F.col("_no_copy"), UNKNOWN_COPY),
-        (F.coalesce(F.col("fecha_devolucion") < F.col("fecha_alquiler"), F.lit(False)), RETURN_BEFORE_RENTAL),
-    ]
-    good, bad = split_valid(rows, checks, columns)
+    good, bad = split_valid(rows, _rental_checks(), columns)
+    return good.withColumn("mes", first_of_month("fecha_alquiler")), bad
+
+
+def validate_rentals(rows: DataFrame, cliente: DataFrame, inventario: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``clean_rentals`` for already de-duplicated rows, e.g. a stream, with direct key lookups."""
+    columns = [f.name for f in SCHEMAS["alquiler"].fields]
+    rows = flag_missing(rows.select(*columns), "id_cliente", cliente, "id_cliente", "_no_customer")
+    rows = flag_missing(rows, "id_inventario", inventario, "id_inventario", "_no_copy")
+    good, bad = split_valid(rows, _rental_checks(), columns)
     return good.withColumn("mes", first_of_month("fecha_alquiler")), bad
 
 
