@@ -17,7 +17,7 @@ from tablero.functions.dates import DEFAULT_AS_OF, add_months, as_date, calendar
 from tablero.functions.numeric import MONEY_TYPE, money, zero_if_null
 from tablero.operators.guards import ensure_accepted, label, split
 from tablero.operators.relational import first_per_key
-from tablero.plans.rentals import ONE, copies, film_categories, payments, payments_per_rental, rentals
+from tablero.plans.rentals import copies, film_categories, payments, payments_per_rental, rentals
 from tablero.session import output_dir
 from tablero.sources.schemas import SCHEMAS
 from tablero.sources.sinks import replace_partitions, write_snapshot
@@ -42,10 +42,10 @@ def monthly_rental_report(
         payments(db, "id_alquiler", "total")
         .join(month_rentals, "id_alquiler", "left_semi")
         .groupBy("id_alquiler")
-        .agg(F.count(ONE).alias("n_pagos"), F.sum("total").alias("pagado"))
+        .agg(F.count(F.lit(1)).alias("n_pagos"), F.sum("total").alias("pagado"))
     )
     joined = month_rentals.join(paid, "id_alquiler", "left")
-    rows = F.count(ONE) if distinct_rentals else F.sum(F.greatest(F.coalesce(F.col("n_pagos"), F.lit(0)), ONE))
+    rows = F.count(F.lit(1)) if distinct_rentals else F.sum(F.greatest(F.coalesce(F.col("n_pagos"), F.lit(0)), F.lit(1)))
     return joined.agg(
         F.coalesce(rows, F.lit(0)).cast("bigint").alias("total_alquileres"), F.sum("pagado").alias("_s")
     ).select(
@@ -145,7 +145,7 @@ def refresh_category_counts(db: Tables) -> DataFrame:
         rentals(db, "id_inventario")
         .join(copies(db).select("id_inventario", "id_pelicula"), "id_inventario")
         .groupBy("id_pelicula")
-        .agg(F.count(ONE).alias("_n"))
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
     per_category = per_film.join(film_categories(db), "id_pelicula").groupBy("id_categoria").agg(
         F.sum("_n").alias("_n")
@@ -177,7 +177,7 @@ def staff_rental_counts(db: Tables, desde=None, hasta=None) -> DataFrame:
     batch = rentals(db, "id_empleado", where=in_range("fecha_carga", desde, hasta)).filter(
         F.col("id_empleado").isNotNull()
     )
-    counts = batch.groupBy("id_empleado").agg(F.count(ONE).alias("_n"))
+    counts = batch.groupBy("id_empleado").agg(F.count(F.lit(1)).alias("_n"))
     return db.empleado.join(counts, "id_empleado", "left").select(
         "id_empleado",
         (F.col("total_alquileres").cast("bigint") + F.coalesce(F.col("_n"), F.lit(0))).alias("total_alquileres"),

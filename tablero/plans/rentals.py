@@ -32,7 +32,6 @@ from tablero.functions.numeric import money, money_sum, zero_if_null
 from tablero.operators.relational import covering_groups, distinct_by_key, not_in, top_k
 from tablero.sources.tables import Tables
 
-ONE = F.lit(1)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -56,7 +55,7 @@ def payments_per_rental(db: Tables, where: Column | None = None) -> DataFrame:
     return (
         payments(db, "id_alquiler", "total", where=where)
         .groupBy("id_alquiler")
-        .agg(F.count(ONE).alias("n_pagos"), F.sum("total").alias("pagado"))
+        .agg(F.count(F.lit(1)).alias("n_pagos"), F.sum("total").alias("pagado"))
     )
 
 
@@ -87,7 +86,7 @@ def top_customer(db: Tables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     counts = (
         rentals(db, "id_cliente", where=since("fecha_alquiler", as_of, 6))
         .groupBy("id_cliente")
-        .agg(F.count(ONE).alias("total_alquileres"))
+        .agg(F.count(F.lit(1)).alias("total_alquileres"))
     )
     return top_k(counts, _count_desc("total_alquileres", "id_cliente"), 1)
 
@@ -108,7 +107,7 @@ def top_films(db: Tables, as_of: dt.date | str = DEFAULT_AS_OF, k: int = 5) -> D
         rentals(db, "id_inventario", where=since("fecha_alquiler", as_of, 12))
         .join(copies(db), "id_inventario")
         .groupBy("id_pelicula")
-        .agg(F.count(ONE).alias("total_alquileres"))
+        .agg(F.count(F.lit(1)).alias("total_alquileres"))
     )
     named = per_film.join(db.pelicula.select("id_pelicula", "titulo"), "id_pelicula")
     return top_k(named, _count_desc("total_alquileres", "id_pelicula"), k).select(
@@ -153,9 +152,9 @@ def category_totals(db: Tables, distinct_rentals: bool = False) -> DataFrame:
     rental once instead. Revenue is the same either way.
     """
     per_rental = rentals(db, "id_inventario").join(payments_per_rental(db), "id_alquiler", "left")
-    rows = F.greatest(F.coalesce(F.col("n_pagos"), F.lit(0)), ONE)
+    rows = F.greatest(F.coalesce(F.col("n_pagos"), F.lit(0)), F.lit(1))
     measures = {
-        "total_alquileres": F.count(ONE) if distinct_rentals else F.sum(rows),
+        "total_alquileres": F.count(F.lit(1)) if distinct_rentals else F.sum(rows),
         "total_ingresos": F.sum("pagado"),
     }
     per_category = _category_rollup(db, per_rental, measures)
@@ -212,7 +211,7 @@ def customers_per_language(db: Tables, mes: int = 6, anio: int = 2025) -> DataFr
         .select("id_idioma", "id_cliente")
         .distinct()
     )
-    counts = pairs.groupBy("id_idioma").agg(F.count(ONE).alias("total_clientes"))
+    counts = pairs.groupBy("id_idioma").agg(F.count(F.lit(1)).alias("total_clientes"))
     return counts.join(db.idioma.select("id_idioma", F.col("nombre").alias("idioma")), "id_idioma").select(
         "id_idioma", "idioma", "total_clientes"
     )
@@ -260,7 +259,7 @@ FROM held h JOIN sizes s ON s.id_categoria = h.id_categoria AND s.n = h.n
 def top_cities(db: Tables, as_of: dt.date | str = DEFAULT_AS_OF, k: int = 3) -> DataFrame:
     """The ``k`` cities (by city id) with most active customers created in the last three months."""
     recent = db.cliente.filter((F.col("activo") == 1) & since("fecha_creacion", as_of, 3)).select("id_direccion")
-    per_address = recent.groupBy("id_direccion").agg(F.count(ONE).alias("_n"))
+    per_address = recent.groupBy("id_direccion").agg(F.count(F.lit(1)).alias("_n"))
     per_city = (
         per_address.join(db.direccion.select("id_direccion", "id_ciudad", "ciudad"), "id_direccion")
         .groupBy("id_ciudad")
@@ -284,7 +283,7 @@ LIMIT 3
 def least_rented_categories(db: Tables, as_of: dt.date | str = DEFAULT_AS_OF, k: int = 5) -> DataFrame:
     """The ``k`` categories with the fewest rentals in the last year; unrented ones are absent."""
     recent = rentals(db, "id_inventario", where=since("fecha_alquiler", as_of, 12))
-    per_category = _category_rollup(db, recent, {"total_alquileres": F.count(ONE)})
+    per_category = _category_rollup(db, recent, {"total_alquileres": F.count(F.lit(1))})
     named = per_category.join(db.categoria.select("id_categoria", "nombre"), "id_categoria")
     return top_k(named, [F.col("total_alquileres").asc(), F.col("id_categoria").asc()], k).select(
         "id_categoria", "nombre", F.col("total_alquileres").cast("bigint").alias("total_alquileres")
@@ -330,7 +329,7 @@ def top_staff(db: Tables, categoria: str = "Acción", k: int = 5) -> DataFrame:
         rentals(db, "id_inventario", "id_empleado", where=F.col("id_empleado").isNotNull())
         .join(category_copies.select("id_inventario"), "id_inventario", "left_semi")
         .groupBy("id_empleado")
-        .agg(F.count(ONE).alias("total_alquileres"))
+        .agg(F.count(F.lit(1)).alias("total_alquileres"))
     )
     named = counts.join(db.empleado.select("id_empleado", "nombre", "apellidos"), "id_empleado")
     return top_k(named, _count_desc("total_alquileres", "id_empleado"), k).select(
@@ -356,7 +355,7 @@ LIMIT 5
 
 def frequent_customers(db: Tables) -> DataFrame:
     """Every known customer who rented, with the rental count, busiest first."""
-    counts = rentals(db, "id_cliente").groupBy("id_cliente").agg(F.count(ONE).alias("total_alquileres"))
+    counts = rentals(db, "id_cliente").groupBy("id_cliente").agg(F.count(F.lit(1)).alias("total_alquileres"))
     return (
         counts.join(db.cliente.select("id_cliente", "nombre", "apellidos"), "id_cliente")
         .select("id_cliente", "nombre", "apellidos", "total_alquileres")
@@ -402,7 +401,7 @@ def longest_rented_films(db: Tables, as_of: dt.date | str = DEFAULT_AS_OF, k: in
         rentals(db, "id_inventario", where=since("fecha_alquiler", as_of, 12))
         .join(copies(db).select("id_inventario", "id_pelicula"), "id_inventario")
         .groupBy("id_pelicula")
-        .agg(F.count(ONE).alias("total_alquileres"))
+        .agg(F.count(F.lit(1)).alias("total_alquileres"))
     )
     films = per_film.join(db.pelicula.select("id_pelicula", "titulo", "duracion"), "id_pelicula")
     return top_k(films, [F.col("duracion").desc_nulls_last(), F.col("id_pelicula").asc()], k).select(
@@ -429,7 +428,7 @@ def category_fans(db: Tables, categoria: str = "Comedia") -> DataFrame:
         rentals(db, "id_inventario", "id_cliente")
         .join(category_copies.select("id_inventario"), "id_inventario", "left_semi")
         .groupBy("id_cliente")
-        .agg(F.count(ONE).alias("total_alquileres"))
+        .agg(F.count(F.lit(1)).alias("total_alquileres"))
     )
     return (
         counts.join(db.cliente.select("id_cliente", "nombre", "apellidos"), "id_cliente")
@@ -482,7 +481,7 @@ def daily_store_rentals(db: Tables, as_of: dt.date | str = DEFAULT_AS_OF) -> Dat
     per_copy_day = (
         rentals(db, "id_inventario", "fecha_alquiler", where=since("fecha_alquiler", as_of, 3))
         .groupBy("id_inventario", F.to_date("fecha_alquiler").alias("fecha"))
-        .agg(F.count(ONE).alias("_n"))
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
     return (
         per_copy_day.join(copies(db).select("id_inventario", "id_almacen"), "id_inventario")
@@ -583,7 +582,7 @@ def rentals_per_language(db: Tables, as_of: dt.date | str = DEFAULT_AS_OF) -> Da
         .join(copies(db).select("id_inventario", "id_pelicula"), "id_inventario")
         .join(films, "id_pelicula")
         .groupBy("id_idioma")
-        .agg(F.count(ONE).alias("total_alquileres"))
+        .agg(F.count(F.lit(1)).alias("total_alquileres"))
     )
     return per_language.join(db.idioma.select("id_idioma", F.col("nombre").alias("idioma")), "id_idioma").select(
         "id_idioma", "idioma", "total_alquileres"
@@ -674,7 +673,7 @@ def vip_flag(db: Tables, min_pagos: int = 40, min_total: str = "500.00") -> Data
     sums = (
         payments(db, "id_cliente", "total", where=F.col("id_cliente").isNotNull())
         .groupBy("id_cliente")
-        .agg(F.count(ONE).alias("_n"), F.sum("total").alias("_s"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("total").alias("_s"))
     )
     joined = db.cliente.select("id_cliente").join(sums, "id_cliente", "left")
     num = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
