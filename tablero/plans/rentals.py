@@ -698,6 +698,34 @@ FROM cliente c LEFT JOIN s ON s.id_cliente = c.id_cliente
 """
 
 
+def rental_late_arrivals(db: Tables, days: int = 2) -> DataFrame:
+    """Per rental month: distinct rentals, those loaded more than ``days`` days after the rental,
+    and their share, to watch how late deliveries reach the warehouse."""
+    late = F.col("fecha_carga") > F.col("fecha_alquiler") + F.make_interval(days=F.lit(days))
+    per_month = (
+        rentals(db, "fecha_alquiler", "fecha_carga")
+        .withColumn("mes", F.trunc(F.to_date("fecha_alquiler"), "month"))
+        .groupBy("mes")
+        .agg(F.count(F.lit(1)).alias("total_alquileres"), F.count_if(late).alias("tardios"))
+    )
+    return per_month.select(
+        "mes",
+        "total_alquileres",
+        "tardios",
+        F.round(F.col("tardios") / F.col("total_alquileres"), 4).alias("proporcion_tardios"),
+    ).orderBy("mes")
+
+
+RENTAL_LATE_ARRIVALS_SQL = """
+SELECT CAST(date_trunc('month', fecha_alquiler) AS DATE) AS mes, COUNT(*) AS total_alquileres,
+       COUNT(*) FILTER (WHERE fecha_carga > fecha_alquiler + INTERVAL 2 DAY) AS tardios,
+       ROUND(COUNT(*) FILTER (WHERE fecha_carga > fecha_alquiler + INTERVAL 2 DAY) / COUNT(*), 4) AS proporcion_tardios
+FROM (SELECT DISTINCT * FROM alquiler) a
+GROUP BY 1
+ORDER BY 1
+"""
+
+
 # ---------------------------------------------------------------------------------------------
 # Entries over a data set folder, with default parameters
 
@@ -796,3 +824,7 @@ def run_category_revenue(spark: SparkSession, path: str) -> DataFrame:
 
 def run_vip_flag(spark: SparkSession, path: str) -> DataFrame:
     return vip_flag(Tables.at(spark, path))
+
+
+def run_rental_late_arrivals(spark: SparkSession, path: str) -> DataFrame:
+    return rental_late_arrivals(Tables.at(spark, path))
