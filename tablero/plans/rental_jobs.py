@@ -13,8 +13,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablero.functions.dates import DEFAULT_AS_OF, add_months, as_date, calendar_days, first_of_month, in_month, in_range, since, ts_lit
-from tablero.functions.numeric import MONEY_TYPE, money, zero_if_null
+from tablero.functions.dates import (
+    DEFAULT_AS_OF,
+    add_months,
+    as_date,
+    calendar_days,
+    first_of_month,
+    in_month,
+    in_range,
+    since,
+    ts_lit,
+)
+from tablero.functions.numeric import zero_if_null
 from tablero.operators.guards import ensure_accepted, label, split
 from tablero.operators.relational import first_per_key
 from tablero.plans.rentals import copies, film_categories, payments, payments_per_rental, rentals
