@@ -10,7 +10,7 @@ from tablero.functions.text import money_text
 from tablero.operators.guards import GuardRejected, ensure_accepted, label
 from tablero.operators.quality import check_keys, check_references
 from tablero.operators.relational import assign_dense_ids, covering_groups, latest_per_key, not_in, top_k
-from tablero.plans import budgets, rental_changes, rental_jobs, rentals
+from tablero.plans import budgets, cars, rental_changes, rental_jobs, rentals
 from tablero.sources.schemas import SCHEMAS
 from tablero.sources.tables import Tables
 
@@ -221,3 +221,10 @@ def test_category_totals_counts_instalments_but_distinct_does_not(spark):
         (2, D("5.00")),
         (3, D("0.00")),
     ]
+
+
+def test_top_model_per_brand_ranks_unknown_distances_last(spark):
+    coches = spark.createDataFrame(
+        [("A", "z", None), ("A", "b", 5), ("A", "a", 5), ("B", "q", None)], "marca string, modelo string, kilometros int"
+    )
+    assert rows(cars.top_model_per_brand(coches)) == [("A", "a", 5), ("B", "q", None)]
