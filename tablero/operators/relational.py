@@ -14,10 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _cols(columns: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in columns]
-
-
 def distinct_by_key(df: DataFrame, key: str | Sequence[str], *columns: str) -> DataFrame:
     """One row per key for tables whose repeated rows are exact copies.
 
@@ -44,15 +40,18 @@ def not_in(left: DataFrame, left_key: str, right: DataFrame, right_key: str) ->
     """Rows of ``left`` whose key is NOT IN the keys of ``right``, with SQL's null rules.
 
     An empty ``right`` keeps every row; otherwise a null on the right empties the result, and a
-    null left key is dropped. The anti join runs as an ordinary shuffled (or broadcast) anti join
-    that scales with both sides, and the two null rules are scalar subqueries evaluated once,
-    instead of the null-aware anti join that Spark can only run by broadcasting ``right``.
+    null left key is dropped. The right keys are de-duplicated first (map-side, so a key repeated
+    on a large share of the rows costs little). The anti join is an ordinary shuffled (or
+    broadcast) anti join that scales with both sides, and the two null rules are scalar subqueries
+    evaluated once, instead of the null-aware anti join that Spark can only run by broadcasting
+    ``right``.
     """
     keys = right.select(F.col(right_key).alias("_k"))
     stats = keys.agg(
         F.struct(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_k").isNull()).alias("nulls")).alias("s")
     ).scalar()
-    kept = left.join(keys.filter(F.col("_k").isNotNull()), left[left_key] == F.col("_k"), "left_anti")
+    present = keys.filter(F.col("_k").isNotNull()).distinct()
+    kept = left.join(present, left[left_key] == F.col("_k"), "left_anti")
     return kept.filter(
         (stats["n"] == 0) | ((stats["nulls"] == 0) & F.col(left_key).isNotNull())
     )

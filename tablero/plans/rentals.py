@@ -51,9 +51,18 @@ def payments(db: Tables, *columns: str, where: Column | None = None) -> DataFram
 
 
 def payments_per_rental(db: Tables, where: Column | None = None) -> DataFrame:
-    """Per id_alquiler: n_pagos (payment rows) and pagado (sum of non-null totals, null if none)."""
+    """Per id_alquiler: n_pagos (payment rows) and pagado (sum of non-null totals, null if none).
+
+    Payments are shuffled once, by rental id: a repeated payment is an exact copy, so it carries
+    the same rental id and de-duplicating on (id_alquiler, id_pago) inside that partitioning is
+    exact. The per-rental aggregate, and a later join with rentals on id_alquiler, reuse the same
+    partitioning instead of shuffling again.
+    """
+    df = db.pago if where is None else db.pago.filter(where)
     return (
-        payments(db, "id_alquiler", "total", where=where)
+        df.select("id_alquiler", "id_pago", "total")
+        .repartition("id_alquiler")
+        .dropDuplicates(["id_alquiler", "id_pago"])
         .groupBy("id_alquiler")
         .agg(F.count(F.lit(1)).alias("n_pagos"), F.sum("total").alias("pagado"))
     )
@@ -530,11 +539,16 @@ def largest_payment(db: Tables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFra
     recent = payments(
         db, "id_alquiler", "total", where=F.col("total").isNotNull() & since("fecha_pago", as_of, 12)
     )
-    with_customer = recent.join(rentals(db, "id_cliente"), "id_alquiler").join(
-        db.cliente.select("id_cliente", "nombre", "apellidos"), "id_cliente"
+    # Each customer's best payment (largest total, then lowest id) is an aggregate, so the join with
+    # the customers sees one row per customer instead of every payment of a very busy customer.
+    best = (
+        recent.join(rentals(db, "id_cliente"), "id_alquiler")
+        .groupBy("id_cliente")
+        .agg(F.max(F.struct(F.col("total"), (-F.col("id_pago")).alias("neg_id"))).alias("_best"))
     )
-    return top_k(with_customer, [F.col("total").desc(), F.col("id_pago").asc()], 1).select(
-        "id_cliente", "nombre", "apellidos", money("total").alias("total")
+    known = best.join(db.cliente.select("id_cliente", "nombre", "apellidos"), "id_cliente")
+    return top_k(known, [F.col("_best.total").desc(), F.col("_best.neg_id").desc()], 1).select(
+        "id_cliente", "nombre", "apellidos", money("_best.total").alias("total")
     )
 
 
