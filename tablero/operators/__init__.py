@@ -1,5 +1,6 @@
 """Generic relational operators, guards and data-quality checks."""
 
+from tablero.operators.changes import add_column, append_rows, delete_where, update_from, update_where
 from tablero.operators.guards import GuardRejected, ensure_accepted, label, split
 from tablero.operators.quality import check_keys, check_references, dangling_references, repeated_keys
 from tablero.operators.relational import (
@@ -14,6 +15,11 @@ from tablero.operators.relational import (
 
 __all__ = [
     "GuardRejected",
+    "add_column",
+    "append_rows",
+    "delete_where",
+    "update_from",
+    "update_where",
     "assign_dense_ids",
     "check_keys",
     "check_references",

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tablero.functions.dates import DEFAULT_AS_OF, add_months, as_date, date_lit, in_range, ts_lit
 from tablero.functions.numeric import MONEY_TYPE, money, zero_if_null
 from tablero.functions.text import money_text
+from tablero.operators.changes import delete_where
 from tablero.operators.guards import ensure_accepted, label, split
 from tablero.operators.relational import assign_dense_ids, latest_per_key
 from tablero.session import output_dir
@@ -228,8 +229,7 @@ def expense_update_log(db: Tables, desde=None, hasta=None) -> DataFrame:
 
 def purge_budget_log(log: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Log rows not strictly older than midnight of ``as_of`` minus one month (null dates stay)."""
-    old = F.coalesce(F.col("fecha") < ts_lit(add_months(as_of, -1)), F.lit(False))
-    return log.filter(~old)
+    return delete_where(log, F.col("fecha") < ts_lit(add_months(as_of, -1)))
 
 
 PURGE_BUDGET_LOG_SQL = """

@@ -50,6 +50,11 @@ def empty_departments(departamentos: DataFrame, profesores: DataFrame) -> DataFr
     return departamentos.join(staffed, "id", "left_anti").select("id", "departamento")
 
 
+def empty_departments_wide(departamentos: DataFrame, profesores: DataFrame) -> DataFrame:
+    """``empty_departments`` with an always-null teacher column, as a report layout."""
+    return empty_departments(departamentos, profesores).withColumn("id_profesor", F.lit(None).cast("bigint"))
+
+
 def idle_teachers(profesores: DataFrame, asignaturas: DataFrame) -> DataFrame:
     """Teachers whose id is no subject's teacher."""
     teaching = asignaturas.select("id_profesor").filter(F.col("id_profesor").isNotNull())
@@ -61,6 +66,13 @@ def unstaffed_subjects(asignaturas: DataFrame, profesores: DataFrame) -> DataFra
     return asignaturas.join(profesores.select("id_profesor"), "id_profesor", "left_anti").select("id", "asignatura")
 
 
+def unstaffed_subjects_right(asignaturas: DataFrame, profesores: DataFrame) -> DataFrame:
+    """``unstaffed_subjects`` phrased as a right join of teachers to subjects, keeping unmatched rows."""
+    teachers = profesores.select(F.col("id_profesor").alias("_t"))
+    joined = teachers.join(asignaturas, teachers["_t"] == asignaturas["id_profesor"], "right")
+    return joined.filter(F.col("_t").isNull()).select("id", "asignatura")
+
+
 def teachers_per_department(departamentos: DataFrame, profesores: DataFrame) -> DataFrame:
     """Teachers per department with at least one, largest first, then by name."""
     counts = profesores.groupBy(F.col("id_departamento").alias("id")).agg(F.count(F.lit(1)).alias("profesores"))

@@ -44,3 +44,24 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
         .parquet(path)
     )
     return read_back(df.sparkSession, path, df.schema, df.columns)
+
+
+def create_table(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Create an empty table with ``schema`` at ``path`` unless one exists there; return the table."""
+    writer = spark.createDataFrame([], schema).write.mode("ignore")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return read_back(spark, path, schema)
+
+
+def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Append ``df`` to the table at ``path`` (creating it when absent) and return the whole table.
+
+    Plain appends are not idempotent; jobs that may rerun use ``replace_partitions`` instead.
+    """
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return read_back(df.sparkSession, path, df.schema, df.columns)
