@@ -53,16 +53,12 @@ def payments(db: Tables, *columns: str, where: Column | None = None) -> DataFram
 def payments_per_rental(db: Tables, where: Column | None = None) -> DataFrame:
     """Per id_alquiler: n_pagos (payment rows) and pagado (sum of non-null totals, null if none).
 
-    Payments are shuffled once, by rental id: a repeated payment is an exact copy, so it carries
-    the same rental id and de-duplicating on (id_alquiler, id_pago) inside that partitioning is
-    exact. The per-rental aggregate, and a later join with rentals on id_alquiler, reuse the same
-    partitioning instead of shuffling again.
+    Repeated deliveries are collapsed by an aggregate on id_pago before anything is shuffled by
+    rental, so even a payment delivered very many times is reduced map-side and never lands on one
+    task; the per-rental aggregate then combines partially as well.
     """
-    df = db.pago if where is None else db.pago.filter(where)
     return (
-        df.select("id_alquiler", "id_pago", "total")
-        .repartition("id_alquiler")
-        .dropDuplicates(["id_alquiler", "id_pago"])
+        payments(db, "id_alquiler", "total", where=where)
         .groupBy("id_alquiler")
         .agg(F.count(F.lit(1)).alias("n_pagos"), F.sum("total").alias("pagado"))
     )
