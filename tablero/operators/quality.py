@@ -48,7 +48,7 @@ def dangling_references(child: DataFrame, column: str, parent: DataFrame, parent
     one row per distinct value. Null child values pass.
     """
     counts = child.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n_rows"))
-    parents = parent.select(F.col(parent_column).alias("_p"))
+    parents = parent.select(F.col(parent_column).alias("_p")).distinct()
     return counts.join(parents, counts[column] == F.col("_p"), "left_anti").select(
         F.col(column).cast("bigint").alias("missing_id"), "n_rows"
     )

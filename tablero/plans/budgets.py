@@ -320,7 +320,7 @@ def delete_budgets(budgets: DataFrame, requests: DataFrame, gastos: DataFrame) -
 
 def budget_lookup(budgets: DataFrame, ids: DataFrame) -> DataFrame:
     """Budget rows whose id is requested, each once; unknown ids give nothing."""
-    return budgets.join(ids.select("id"), "id", "left_semi").select(*BUDGET_COLUMNS)
+    return budgets.join(ids.select("id").distinct(), "id", "left_semi").select(*BUDGET_COLUMNS)
 
 
 def income_update_guard(changes: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from tablero.functions.dates import (
 from tablero.functions.numeric import zero_if_null
 from tablero.operators.guards import ensure_accepted, label, split
 from tablero.operators.relational import first_per_key
-from tablero.plans.rentals import copies, film_categories, payments, payments_per_rental, rentals
+from tablero.plans.rentals import copies, film_categories, paid_rental_ids, payments, payments_per_rental, rentals
 from tablero.session import output_dir
 from tablero.sources.schemas import SCHEMAS
 from tablero.sources.sinks import replace_partitions, write_snapshot
@@ -95,7 +95,7 @@ def monthly_rental_report_distinct(db: Tables, as_of: dt.date | str = DEFAULT_AS
 def refresh_pending_balance(db: Tables) -> DataFrame:
     """Every customer with saldo_pendiente recomputed as the summed rate of their unpaid rentals."""
     unpaid = rentals(db, "id_cliente", "id_inventario").join(
-        db.pago.select("id_alquiler"), "id_alquiler", "left_anti"
+        paid_rental_ids(db), "id_alquiler", "left_anti"
     )
     copy_rates = copies(db).join(db.pelicula.select("id_pelicula", "rental_rate"), "id_pelicula").select(
         "id_inventario", "rental_rate"
@@ -216,7 +216,7 @@ def rental_insert_guard(db: Tables, corte: dt.datetime | str = "2025-06-01 00:00
     loaded_before = F.col("fecha_carga") < ts_lit(corte)
     existing = rentals(db, "id_cliente", where=loaded_before)
     new = rentals(db, *RENTAL_COLUMNS[1:], where=~loaded_before)
-    debtors = existing.join(db.pago.select("id_alquiler"), "id_alquiler", "left_anti").select("id_cliente").distinct()
+    debtors = existing.join(paid_rental_ids(db), "id_alquiler", "left_anti").select("id_cliente").distinct()
     firsts = first_per_key(new, "id_cliente", ["fecha_carga", "id_alquiler"], "id_alquiler")
     eligible = firsts.join(debtors, "id_cliente", "left_anti").select("id_alquiler", F.lit(True).alias("_ok"))
     flagged = new.join(eligible, "id_alquiler", "left")

@@ -64,6 +64,11 @@ def payments_per_rental(db: Tables, where: Column | None = None) -> DataFrame:
     )
 
 
+def paid_rental_ids(db: Tables) -> DataFrame:
+    """Distinct rental ids that have at least one payment (copies collapse map-side)."""
+    return db.pago.select("id_alquiler").distinct()
+
+
 def copies(db: Tables) -> DataFrame:
     return db.inventario.select("id_inventario", "id_pelicula", "id_almacen")
 

@@ -38,7 +38,7 @@ def flag_unknown(rows: DataFrame, column: str, parent: DataFrame, parent_column:
         rows.select(column)
         .filter(F.col(column).isNotNull())
         .distinct()
-        .join(parent.select(F.col(parent_column).alias(column)), column, "left_anti")
+        .join(parent.select(F.col(parent_column).alias(column)).distinct(), column, "left_anti")
         .withColumn(flag, F.lit(True))
     )
     return rows.join(unknown, column, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
