@@ -105,15 +105,17 @@ def start_daily_store_rentals(
         .dropDuplicates(["id_alquiler", "_alquiler"])
     )
     with_store = rentals.join(inventario.select("id_inventario", "id_almacen"), "id_inventario")
-    counts = with_store.groupBy("id_almacen", F.window("_alquiler", "1 day").alias("dia")).agg(
-        F.count(F.lit(1)).alias("total_alquileres")
-    )
-    out = counts.select("id_almacen", F.to_date(F.col("dia.start")).alias("fecha"), "total_alquileres")
+    # The calendar day comes from the zone-free timestamp; the event-time window only lets the
+    # state of a day be dropped once the watermark has passed it. When the session zone is not UTC
+    # a day can straddle two windows, so counts are kept per (store, day, window) and summed on read.
+    counts = with_store.groupBy(
+        "id_almacen", F.to_date("fecha_alquiler").alias("fecha"), F.window("_alquiler", "1 day").alias("dia")
+    ).agg(F.count(F.lit(1)).alias("total_alquileres"))
+    out = counts.select("id_almacen", "fecha", F.col("dia.start").alias("ventana"), "total_alquileres")
     return start_changelog(out, sink, checkpoint, available_now)
 
 
 def daily_store_rentals(spark: SparkSession, sink: str) -> DataFrame:
     """Current count per store and day, from the changelog."""
-    return latest_state(spark, sink, ["id_almacen", "fecha"], ["total_alquileres"]).select(
-        "id_almacen", "fecha", F.col("total_alquileres").cast("bigint")
-    )
+    latest = latest_state(spark, sink, ["id_almacen", "fecha", "ventana"], ["total_alquileres"])
+    return latest.groupBy("id_almacen", "fecha").agg(F.sum("total_alquileres").cast("bigint").alias("total_alquileres"))

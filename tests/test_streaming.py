@@ -62,3 +62,20 @@ def test_budget_spend_keeps_running_totals(spark):
     budget_streams.start_budget_spend(spark, source, sink, checkpoint).awaitTermination()
     out = sorted(tuple(r) for r in budget_streams.budget_spend(spark, sink).collect())
     assert out == [(1, 2, Decimal("2.00")), (5, 1, None)]
+
+
+def test_daily_store_counts_do_not_depend_on_the_session_zone(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, sink, checkpoint = (os.path.join(base, p) for p in ("landing", "sink", "checkpoint"))
+    inventario = spark.createDataFrame([(1, 1, 7)], SCHEMAS["inventario"])
+    late_evening = (1, 1, 1, 1, dt.datetime(2025, 1, 2, 23, 30), None, dt.datetime(2025, 1, 3))
+    early_morning = (2, 1, 1, 1, dt.datetime(2025, 1, 2, 0, 30), None, dt.datetime(2025, 1, 3))
+    _land(spark, [late_evening, early_morning], SCHEMAS["alquiler"], source)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Bogota")
+    try:
+        rental_streams.start_daily_store_rentals(spark, source, inventario, sink, checkpoint).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    out = sorted(tuple(r) for r in rental_streams.daily_store_rentals(spark, sink).collect())
+    assert out == [(7, dt.date(2025, 1, 2), 2)]
