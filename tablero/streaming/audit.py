@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tablero.functions.dates import DEFAULT_AS_OF
 from tablero.plans.rental_changes import customer_audit
 from tablero.sources.schemas import SCHEMAS
-from tablero.streaming.common import read_stream, start_append
+from tablero.streaming.changes import start_change_log
 
 _IMAGE = StructType([StructField(n, StringType(), True) for n in ("nombre", "apellidos", "email")])
 UPDATE_SCHEMA = StructType(
@@ -27,8 +27,10 @@ def start_customer_audit(
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ):
     """Start appending audit rows for the update files (id_cliente, old, new) landing in ``source``."""
-    updates = read_stream(spark, source, UPDATE_SCHEMA, max_files_per_trigger)
-    return start_append(customer_audit(updates, as_of), sink, checkpoint, (), available_now)
+    return start_change_log(
+        spark, source, UPDATE_SCHEMA, lambda updates: customer_audit(updates, as_of), sink, checkpoint, (),
+        max_files_per_trigger, available_now,
+    )
 
 
 def read_customer_audit(spark: SparkSession, sink: str) -> DataFrame:

@@ -228,3 +228,34 @@ def test_top_model_per_brand_ranks_unknown_distances_last(spark):
         [("A", "z", None), ("A", "b", 5), ("A", "a", 5), ("B", "q", None)], "marca string, modelo string, kilometros int"
     )
     assert rows(cars.top_model_per_brand(coches)) == [("A", "a", 5), ("B", "q", None)]
+
+
+def test_staff_counter_batches_compose_and_refresh_jobs_are_idempotent(spark):
+    t = dt.datetime(2025, 1, 1)
+    rows_ = [
+        (1, 1, 1, 1, t, None, dt.datetime(2025, 1, 1)),
+        (2, 1, 1, 2, t, None, dt.datetime(2025, 1, 5)),
+        (2, 1, 1, 2, t, None, dt.datetime(2025, 1, 5)),
+        (3, 2, 1, 1, t, None, dt.datetime(2025, 1, 9)),
+    ]
+    alquiler = spark.createDataFrame(rows_, SCHEMAS["alquiler"])
+    empleado = spark.createDataFrame([(1, "A", "B", 1, 3), (2, "C", "D", 1, 0)], SCHEMAS["empleado"])
+    db = Tables.of(spark, alquiler=alquiler, empleado=empleado)
+    once = rental_jobs.staff_rental_counts(db)
+    cut = dt.datetime(2025, 1, 6)
+    first = rental_jobs.staff_rental_counts(db, None, cut)
+    stored = empleado.drop("total_alquileres").join(first, "id_empleado").select(*SCHEMAS["empleado"].fieldNames())
+    second = rental_jobs.staff_rental_counts(db.with_tables(empleado=stored), cut, None)
+    assert rows(second) == rows(once) == [(1, 5), (2, 1)]
+
+    pago = spark.createDataFrame([(1, 1, 1, D("1.00"), t)], SCHEMAS["pago"])
+    inventario = spark.createDataFrame([(1, 9, 1)], SCHEMAS["inventario"])
+    pelicula = spark.createDataFrame([(9, "T", 1, D("2.50"), 90)], SCHEMAS["pelicula"])
+    cliente = spark.createDataFrame(
+        [(1, "n", "a", None, 1, 1, t, D("99.00")), (2, "m", None, None, 1, 1, t, None)], SCHEMAS["cliente"]
+    )
+    full = Tables.of(spark, alquiler=alquiler, pago=pago, inventario=inventario, pelicula=pelicula, cliente=cliente)
+    balance = rental_jobs.refresh_pending_balance(full)
+    again = rental_jobs.refresh_pending_balance(full.with_tables(cliente=balance))
+    assert rows(balance, "id_cliente", "saldo_pendiente") == rows(again, "id_cliente", "saldo_pendiente")
+    assert rows(balance, "id_cliente", "saldo_pendiente") == [(1, D("2.50")), (2, D("2.50"))]

@@ -5,11 +5,14 @@ import os
 import tempfile
 from decimal import Decimal
 
-from tablero.plans import rental_jobs
+from pyspark.sql.types import DecimalType, LongType, StructField, StructType
+
+from tablero.plans import rental_changes, rental_jobs
 from tablero.sources.schemas import SCHEMAS
 from tablero.sources.tables import Tables
 from tablero.streaming import budgets as budget_streams
 from tablero.streaming import rentals as rental_streams
+from tablero.streaming.changes import start_change_log
 
 
 def _rental(i, employee, day, copy=1, customer=1):
@@ -79,3 +82,21 @@ def test_daily_store_counts_do_not_depend_on_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     out = sorted(tuple(r) for r in rental_streams.daily_store_rentals(spark, sink).collect())
     assert out == [(7, dt.date(2025, 1, 2), 2)]
+
+
+def test_change_log_stream_equals_the_batch_operator(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, sink, checkpoint = (os.path.join(base, p) for p in ("landing", "sink", "checkpoint"))
+    schema = StructType(
+        [StructField("id_pelicula", LongType()), StructField("costo_anterior", DecimalType(18, 2)),
+         StructField("costo_nuevo", DecimalType(18, 2))]
+    )
+    first = [(1, Decimal("1.00"), Decimal("2.00")), (2, Decimal("1.00"), Decimal("1.00"))]
+    second = [(3, None, Decimal("1.00")), (4, Decimal("3.00"), Decimal("2.50"))]
+    for batch in (first, second):
+        _land(spark, batch, schema, source)
+        start_change_log(spark, source, schema, rental_changes.rate_change_history, sink, checkpoint).awaitTermination()
+    streamed = sorted(tuple(r) for r in spark.read.parquet(sink).collect())
+    expected = rental_changes.rate_change_history(spark.createDataFrame(first + second, schema))
+    assert streamed == sorted(tuple(r) for r in expected.collect())
+    assert [r[0] for r in streamed] == [1, 4]
