@@ -741,6 +741,75 @@ ORDER BY 1
 """
 
 
+def store_monthly_revenue(db: Tables) -> DataFrame:
+    """Payment revenue per store and calendar month of payment, all dates, by store then month.
+
+    Payments are summed per rental and month first, so the join with rentals and copies sees one
+    row per rental and month.
+    """
+    per_rental = (
+        payments(db, "id_alquiler", "total", "fecha_pago")
+        .groupBy("id_alquiler", F.trunc(F.to_date("fecha_pago"), "month").alias("mes"))
+        .agg(F.sum("total").alias("_s"))
+    )
+    return (
+        per_rental.join(rentals(db, "id_inventario"), "id_alquiler")
+        .join(copies(db).select("id_inventario", "id_almacen"), "id_inventario")
+        .groupBy("id_almacen", "mes")
+        .agg(money_sum("_s").alias("ingresos"))
+        .orderBy("id_almacen", "mes")
+    )
+
+
+STORE_MONTHLY_REVENUE_SQL = """
+SELECT i.id_almacen, CAST(date_trunc('month', p.fecha_pago) AS DATE) AS mes, CAST(SUM(p.total) AS DECIMAL(18,2)) AS ingresos
+FROM (SELECT DISTINCT * FROM pago) p
+JOIN (SELECT DISTINCT id_alquiler, id_inventario FROM alquiler) a ON a.id_alquiler = p.id_alquiler
+JOIN inventario i ON i.id_inventario = a.id_inventario
+GROUP BY 1, 2
+ORDER BY 1, 2
+"""
+
+
+def film_utilization(db: Tables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Per film: its copies, its distinct rentals in the last year and rentals per copy.
+
+    Films without copies show 0 copies and a null ratio; films without recent rentals show 0.
+    """
+    per_film_copies = copies(db).groupBy("id_pelicula").agg(F.count(F.lit(1)).alias("n_copias"))
+    per_film_rentals = (
+        rentals(db, "id_inventario", where=since("fecha_alquiler", as_of, 12))
+        .join(copies(db).select("id_inventario", "id_pelicula"), "id_inventario")
+        .groupBy("id_pelicula")
+        .agg(F.count(F.lit(1)).alias("alquileres"))
+    )
+    films = db.pelicula.select("id_pelicula", "titulo")
+    joined = films.join(per_film_copies, "id_pelicula", "left").join(per_film_rentals, "id_pelicula", "left")
+    n_copies = F.coalesce(F.col("n_copias"), F.lit(0)).cast("bigint")
+    n_rentals = F.coalesce(F.col("alquileres"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "id_pelicula",
+        "titulo",
+        n_copies.alias("n_copias"),
+        n_rentals.alias("alquileres_ultimo_anio"),
+        F.when(n_copies > 0, F.round(n_rentals / n_copies, 4)).alias("alquileres_por_copia"),
+    )
+
+
+FILM_UTILIZATION_SQL = """
+WITH c AS (SELECT id_pelicula, COUNT(*) AS n FROM inventario GROUP BY id_pelicula),
+r AS (
+  SELECT i.id_pelicula, COUNT(*) AS n
+  FROM (SELECT DISTINCT * FROM alquiler) a JOIN inventario i ON i.id_inventario = a.id_inventario
+  WHERE a.fecha_alquiler >= TIMESTAMP '2024-07-01 00:00:00'
+  GROUP BY i.id_pelicula
+)
+SELECT p.id_pelicula, p.titulo, COALESCE(c.n, 0) AS n_copias, COALESCE(r.n, 0) AS alquileres_ultimo_anio,
+       CASE WHEN COALESCE(c.n, 0) > 0 THEN ROUND(COALESCE(r.n, 0) / c.n, 4) END AS alquileres_por_copia
+FROM pelicula p LEFT JOIN c ON c.id_pelicula = p.id_pelicula LEFT JOIN r ON r.id_pelicula = p.id_pelicula
+"""
+
+
 # ---------------------------------------------------------------------------------------------
 # Entries over a data set folder, with default parameters
 
@@ -843,3 +912,11 @@ def run_vip_flag(spark: SparkSession, path: str) -> DataFrame:
 
 def run_rental_late_arrivals(spark: SparkSession, path: str) -> DataFrame:
     return rental_late_arrivals(Tables.at(spark, path))
+
+
+def run_store_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return store_monthly_revenue(Tables.at(spark, path))
+
+
+def run_film_utilization(spark: SparkSession, path: str) -> DataFrame:
+    return film_utilization(Tables.at(spark, path))
