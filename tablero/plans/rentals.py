@@ -488,15 +488,13 @@ GROUP BY id_cliente
 
 def daily_store_rentals(db: Tables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Rentals per store and calendar day over the last three months, by store then day."""
-    per_copy_day = (
-        rentals(db, "id_inventario", "fecha_alquiler", where=since("fecha_alquiler", as_of, 3))
-        .groupBy("id_inventario", F.to_date("fecha_alquiler").alias("fecha"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
+    # Copies are a fixed catalogue and join by broadcast, map-side, so rentals go straight to the
+    # per-store, per-day aggregate.
     return (
-        per_copy_day.join(copies(db).select("id_inventario", "id_almacen"), "id_inventario")
-        .groupBy("id_almacen", "fecha")
-        .agg(F.sum("_n").cast("bigint").alias("total_alquileres"))
+        rentals(db, "id_inventario", "fecha_alquiler", where=since("fecha_alquiler", as_of, 3))
+        .join(copies(db).select("id_inventario", "id_almacen"), "id_inventario")
+        .groupBy("id_almacen", F.to_date("fecha_alquiler").alias("fecha"))
+        .agg(F.count(F.lit(1)).alias("total_alquileres"))
         .orderBy("id_almacen", "fecha")
     )
 
@@ -513,15 +511,11 @@ ORDER BY i.id_almacen, fecha
 def store_revenue(db: Tables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Payment revenue per store (the rental's copy's store) over the last six months."""
     paid = payments_per_rental(db, where=since("fecha_pago", as_of, 6))
-    per_copy = (
-        paid.join(rentals(db, "id_inventario"), "id_alquiler")
-        .groupBy("id_inventario")
-        .agg(F.sum("pagado").alias("_s"))
-    )
     return (
-        per_copy.join(copies(db).select("id_inventario", "id_almacen"), "id_inventario")
+        paid.join(rentals(db, "id_inventario"), "id_alquiler")
+        .join(copies(db).select("id_inventario", "id_almacen"), "id_inventario")
         .groupBy("id_almacen")
-        .agg(money_sum("_s").alias("ingresos_totales"))
+        .agg(money_sum("pagado").alias("ingresos_totales"))
     )
 
 
