@@ -259,3 +259,16 @@ def test_staff_counter_batches_compose_and_refresh_jobs_are_idempotent(spark):
     again = rental_jobs.refresh_pending_balance(full.with_tables(cliente=balance))
     assert rows(balance, "id_cliente", "saldo_pendiente") == rows(again, "id_cliente", "saldo_pendiente")
     assert rows(balance, "id_cliente", "saldo_pendiente") == [(1, D("2.50")), (2, D("2.50"))]
+
+
+def test_a_payment_delivered_many_times_counts_once(spark):
+    t = dt.datetime(2025, 6, 10)
+    alquiler = spark.createDataFrame([(1, 1, 1, 1, t, None, t), (2, 2, 1, 1, t, None, t)], SCHEMAS["alquiler"])
+    copies_of_one = [(1, 1, 1, D("4.00"), t)] * 2000
+    pago = spark.createDataFrame(copies_of_one + [(2, 2, 2, D("1.00"), t)], SCHEMAS["pago"])
+    cliente = spark.createDataFrame(
+        [(1, "n", "a", None, 1, 1, t, None), (2, "m", "b", None, 1, 1, t, None)], SCHEMAS["cliente"]
+    )
+    db = Tables.of(spark, alquiler=alquiler, pago=pago, cliente=cliente)
+    assert rows(rentals.vip_flag(db), "id_cliente", "num_pagos", "total") == [(1, 1, D("4.00")), (2, 1, D("1.00"))]
+    assert rows(rental_jobs.monthly_rental_report(db), "total_alquileres", "total_ingresos") == [(2, D("5.00"))]
