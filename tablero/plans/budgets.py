@@ -157,7 +157,7 @@ SELECT DATE '2025-07-01' AS fecha,
 
 
 def monthly_budget_report(db: Tables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """The daily figures under the year-month label of ``as_of`` (all-time, as in the source)."""
+    """The daily figures under the year-month label of ``as_of``; they are all-time, not limited to the month."""
     label_text = as_date(as_of).strftime("%Y-%m")
     return daily_budget_summary(db, as_of).select(
         F.lit(label_text).alias("mes"), "total_presupuestos", "total_gastos"

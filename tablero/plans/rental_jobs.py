@@ -1,9 +1,9 @@
 """Film-rental maintenance jobs: monthly report, stored counters and balances, alerts, the rental
 insert guard and the denormalised rental fact table.
 
-The source database kept counters and balances in place and updated them from triggers and timed
-events. Here each job recomputes the stored value from the facts for every row in one plan (so a
-rerun gives the same snapshot) and writes a new snapshot or replaces the partitions its run owns.
+Stored counters and balances are never updated row by row. Each job recomputes the stored value
+from the facts for every row in one plan (so a rerun gives the same snapshot) and writes a new
+snapshot or replaces the partitions its run owns.
 """
 
 from __future__ import annotations
@@ -42,8 +42,8 @@ def monthly_rental_report(
 ) -> DataFrame:
     """One row for the month before ``as_of``: mes, anio, rental count and payment revenue.
 
-    As the source counts them, rentals are joined to their payments first, so a rental paid twice
-    counts twice and an unpaid one once; ``distinct_rentals=True`` counts each rental once. Payments
+    Rentals are counted after joining their payments, so a rental paid twice counts twice and an
+    unpaid one once; ``distinct_rentals=True`` counts each rental once. Payments
     are narrowed to the month's rentals before they are aggregated. An empty month still gives a row.
     """
     month = add_months(as_of, -1)

@@ -157,8 +157,8 @@ def _category_rollup(db: Tables, per_rental: DataFrame, measures: dict[str, Colu
 def category_totals(db: Tables, distinct_rentals: bool = False) -> DataFrame:
     """Rentals and payment revenue per category, for categories with at least one rental.
 
-    As the source counts them, a rental is joined to its payments first, so a rental paid in two
-    instalments counts twice and an unpaid one once. ``distinct_rentals=True`` counts each
+    Rentals are counted after joining their payments, so a rental paid in two instalments counts
+    twice and an unpaid one once. ``distinct_rentals=True`` counts each
     rental once instead. Revenue is the same either way.
     """
     per_rental = rentals(db, "id_inventario").join(payments_per_rental(db), "id_alquiler", "left")
