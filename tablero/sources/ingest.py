@@ -57,10 +57,10 @@ def split_valid(rows: DataFrame, checks: list[tuple[Column, str]], columns: list
 
 
 def flag_missing(rows: DataFrame, column: str, parent: DataFrame, parent_column: str, flag: str) -> DataFrame:
-    """Like ``flag_unknown`` but with one direct left join against the parent keys.
+    """Like ``flag_unknown``, with one direct left join against the distinct parent keys.
 
-    Used on streams, where the rows can only meet static tables: the parent key set is joined to
-    each micro-batch.
+    It references ``rows`` once, so it suits streams, where each micro-batch meets the static
+    parent keys in a single linear plan.
     """
     keys = parent.select(F.col(parent_column).alias(column)).distinct().withColumn("_hit", F.lit(True))
     return (
@@ -70,6 +70,15 @@ def flag_missing(rows: DataFrame, column: str, parent: DataFrame, parent_column:
     )
 
 
+def rental_reasons(rows: DataFrame, cliente: DataFrame, inventario: DataFrame) -> DataFrame:
+    """The rental columns plus ``motivo``: the reasons a row is bad, or null for a good row."""
+    columns = [f.name for f in SCHEMAS["alquiler"].fields]
+    flagged = flag_missing(rows.select(*columns), "id_cliente", cliente, "id_cliente", "_no_customer")
+    flagged = flag_missing(flagged, "id_inventario", inventario, "id_inventario", "_no_copy")
+    reason = _reasons(*_rental_checks())
+    return flagged.select(*columns, F.when(reason != "", reason).alias("motivo"))
+
+
 def _rental_checks() -> list[tuple[Column, str]]:
     return [
         (F.col("_no_customer"), UNKNOWN_CUSTOMER),
@@ -78,25 +87,23 @@ def _rental_checks() -> list[tuple[Column, str]]:
     ]
 
 
-def clean_rentals(raw: DataFrame, cliente: DataFrame, inventario: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rentals with ``mes``, quarantined rentals with ``motivo``)."""
+def clean_rentals(
+    raw: DataFrame, cliente: DataFrame, inventario: DataFrame, distinct: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """(clean rentals with ``mes``, quarantined rentals with ``motivo``).
+
+    ``distinct=False`` skips the full-row de-duplication for rows that are already distinct.
+    """
     columns = [f.name for f in SCHEMAS["alquiler"].fields]
-    rows = raw.select(*columns).distinct()
+    rows = raw.select(*columns)
+    if distinct:
+        rows = rows.distinct()
     rows = flag_unknown(rows, "id_cliente", cliente, "id_cliente", "_no_customer")
     rows = flag_unknown(rows, "id_inventario", inventario, "id_inventario", "_no_copy")
     good, bad = split_valid(rows, _rental_checks(), columns)
     return good.withColumn("mes", first_of_month("fecha_alquiler")), bad
 
 
-def validate_rentals(rows: DataFrame, cliente: DataFrame, inventario: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``clean_rentals`` for already de-duplicated rows, e.g. a stream, with direct key lookups."""
-    columns = [f.name for f in SCHEMAS["alquiler"].fields]
-    rows = flag_missing(rows.select(*columns), "id_cliente", cliente, "id_cliente", "_no_customer")
-    rows = flag_missing(rows, "id_inventario", inventario, "id_inventario", "_no_copy")
-    good, bad = split_valid(rows, _rental_checks(), columns)
-    return good.withColumn("mes", first_of_month("fecha_alquiler")), bad
-
-
 def clean_payments(raw: DataFrame, alquiler: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean payments with ``mes``, quarantined payments with ``motivo``)."""
     columns = [f.name for f in SCHEMAS["pago"].fields]

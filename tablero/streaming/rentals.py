@@ -13,15 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from tablero.sources.ingest import validate_rentals
+from tablero.functions.dates import first_of_month
+from tablero.sources.ingest import rental_reasons
 from tablero.sources.schemas import SCHEMAS
-from tablero.streaming.common import event_time, latest_state, read_stream, start_append, start_changelog
+from tablero.streaming.common import event_time, latest_state, read_stream, start_changelog
 
 RENTAL_COLUMNS = [f.name for f in SCHEMAS["alquiler"].fields]
 DEDUP_DELAY = "1 day"
 LATE_DELAY = "91 days"
+CLEAN = "alquiler"
+QUARANTINE = "cuarentena"
 
 
 def distinct_rental_stream(rentals: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
@@ -34,6 +37,27 @@ def distinct_rental_stream(rentals: DataFrame, delay: str = DEDUP_DELAY) -> Data
     )
 
 
+def _ingest_batch(sink: str):
+    """``foreachBatch`` body: write one validated micro-batch, clean and quarantined rows at once.
+
+    Rows go to one Parquet table partitioned by (destino, mes, lote), where ``lote`` is the batch id.
+    A batch replayed after a failure holds the same rows, so dynamic partition overwrite rewrites
+    exactly its own partitions and nothing is written twice. The batch is used by one write only,
+    so its stateful part runs once.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.withColumn("lote", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("destino", "mes", "lote")
+            .parquet(sink)
+        )
+
+    return write
+
+
 def start_rental_ingest(
     spark: SparkSession,
     source: str,
@@ -43,27 +67,36 @@ def start_rental_ingest(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the clean-table and quarantine queries of the rental stream.
+) -> StreamingQuery:
+    """Start continuous ingestion of the rental files landing in ``source``.
 
-    Good rows go to ``sink/alquiler`` partitioned by ``mes``; bad rows (unknown customer or copy,
-    return before rental) go to ``sink/cuarentena`` with their reasons. Each query has its own
-    checkpoint, so a restart resumes without loss or duplicates.
+    One query reads the stream once, drops repeated deliveries across batches, and writes good rows
+    to ``sink/destino=alquiler`` and bad rows (unknown customer or copy, return before rental), with
+    their reasons, to ``sink/destino=cuarentena``, both partitioned by month. The checkpoint lets a
+    restart resume without loss, and replayed batches rewrite their own partitions.
     """
-    def stream() -> DataFrame:
-        raw = read_stream(spark, source, SCHEMAS["alquiler"], max_files_per_trigger)
-        return distinct_rental_stream(raw)
-
-    good, _ = validate_rentals(stream(), cliente, inventario)
-    _, bad = validate_rentals(stream(), cliente, inventario)
-    clean_q = start_append(good, f"{sink}/alquiler", f"{checkpoint}/alquiler", ["mes"], available_now)
-    bad_q = start_append(bad, f"{sink}/cuarentena", f"{checkpoint}/cuarentena", (), available_now)
-    return clean_q, bad_q
+    rentals = distinct_rental_stream(read_stream(spark, source, SCHEMAS["alquiler"], max_files_per_trigger))
+    checked = rental_reasons(rentals, cliente, inventario).select(
+        "*",
+        first_of_month("fecha_alquiler").alias("mes"),
+        F.when(F.col("motivo").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE)).alias("destino"),
+    )
+    writer = checked.writeStream.foreachBatch(_ingest_batch(sink)).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def read_ingested_rentals(spark: SparkSession, sink: str) -> DataFrame:
+    """The clean rental table written by the ingestion stream."""
     schema = StructType([*SCHEMAS["alquiler"].fields, StructField("mes", DateType(), True)])
-    return spark.read.schema(schema).parquet(f"{sink}/alquiler").select(*RENTAL_COLUMNS, "mes")
+    return spark.read.schema(schema).parquet(f"{sink}/destino={CLEAN}").select(*RENTAL_COLUMNS, "mes")
+
+
+def read_quarantined_rentals(spark: SparkSession, sink: str) -> DataFrame:
+    """The quarantined rentals, with their reasons, written by the ingestion stream."""
+    schema = StructType([*SCHEMAS["alquiler"].fields, StructField("motivo", StringType(), True)])
+    return spark.read.schema(schema).parquet(f"{sink}/destino={QUARANTINE}").select(*RENTAL_COLUMNS, "motivo")
 
 
 def start_staff_counters(

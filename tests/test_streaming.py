@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
 from tablero.plans import rental_changes, rental_jobs
+from tablero.sources.ingest import clean_rentals
 from tablero.sources.schemas import SCHEMAS
 from tablero.sources.tables import Tables
 from tablero.streaming import budgets as budget_streams
@@ -100,3 +101,28 @@ def test_change_log_stream_equals_the_batch_operator(spark):
     expected = rental_changes.rate_change_history(spark.createDataFrame(first + second, schema))
     assert streamed == sorted(tuple(r) for r in expected.collect())
     assert [r[0] for r in streamed] == [1, 4]
+
+
+def test_rental_ingest_stream_matches_batch_ingest_across_batches_and_restarts(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, sink, checkpoint = (os.path.join(base, p) for p in ("landing", "sink", "checkpoint"))
+    cliente = spark.createDataFrame([(1, "n", "a", None, 1, 1, dt.datetime(2025, 1, 1), None)], SCHEMAS["cliente"])
+    inventario = spark.createDataFrame([(1, 1, 1)], SCHEMAS["inventario"])
+    loaded = dt.datetime(2025, 1, 10)
+    first = [
+        (1, 1, 1, 1, dt.datetime(2025, 1, 1), None, loaded),
+        (2, 5, 1, 1, dt.datetime(2025, 1, 2), None, loaded),  # unknown customer
+    ]
+    second = [
+        (1, 1, 1, 1, dt.datetime(2025, 1, 1), None, loaded),  # repeated delivery in a later batch
+        (3, 1, 1, None, dt.datetime(2024, 11, 1), None, dt.datetime(2025, 1, 11)),  # late row
+    ]
+    _land(spark, first, SCHEMAS["alquiler"], source)
+    rental_streams.start_rental_ingest(spark, source, cliente, inventario, sink, checkpoint).awaitTermination()
+    _land(spark, second, SCHEMAS["alquiler"], source)
+    rental_streams.start_rental_ingest(spark, source, cliente, inventario, sink, checkpoint).awaitTermination()
+    streamed = sorted(tuple(r) for r in rental_streams.read_ingested_rentals(spark, sink).collect())
+    good, _ = clean_rentals(spark.createDataFrame(first + second, SCHEMAS["alquiler"]), cliente, inventario)
+    assert streamed == sorted(tuple(r) for r in good.collect())
+    assert [r[0] for r in streamed] == [1, 3]
+    assert [r["id_alquiler"] for r in rental_streams.read_quarantined_rentals(spark, sink).collect()] == [2]
