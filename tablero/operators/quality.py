@@ -9,23 +9,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _key_text(columns: Sequence[str]):
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in columns]
+def _key_text(columns: Sequence):
+    parts = [F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit("NULL")) for c in columns]
     return parts[0] if len(parts) == 1 else F.concat_ws(",", *parts)
 
 
 def repeated_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Key values carried by two or more rows, with row and distinct-row counts.
 
-    Rows are first grouped by all their columns (repeated copies collapse map-side), then by key,
-    so both counts come from two aggregations and no key's rows are gathered in one place.
+    Rows are counted per key first, which shuffles only the key and a count (partial aggregation
+    absorbs a hot key). Only the rows of repeated keys, usually a small share, are then grouped by
+    all their columns to count distinct rows, so whole rows are shuffled only where a key repeats;
+    repeated copies collapse map-side there too. Null keys are matched null-safely and reported.
     """
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        rows.groupBy(*key)
-        .agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
-        .filter(F.col("n_rows") > 1)
-        .select(_key_text(key).alias("key_value"), F.col("n_rows").cast("bigint"), F.col("n_distinct").cast("bigint"))
+    key = list(key)
+    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n_rows")).filter(F.col("n_rows") > 1)
+    repeated = counts.select(*[F.col(c).alias(f"_r{i}") for i, c in enumerate(key)])
+    on = [df[c].eqNullSafe(repeated[f"_r{i}"]) for i, c in enumerate(key)]
+    rows = df.join(repeated, on, "left_semi").distinct()
+    distinct_rows = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n_distinct"))
+    joined = counts.join(distinct_rows, [counts[c].eqNullSafe(distinct_rows[c]) for c in key])
+    return joined.select(
+        _key_text([counts[c] for c in key]).alias("key_value"),
+        counts["n_rows"].cast("bigint").alias("n_rows"),
+        distinct_rows["n_distinct"].cast("bigint").alias("n_distinct"),
     )
 
 

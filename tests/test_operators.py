@@ -185,6 +185,13 @@ def test_check_keys_separates_repeats_from_conflicts(spark):
     assert out == [("t", "1", 2, 1), ("t", "2", 2, 2), ("t", "NULL", 2, 1)]
 
 
+def test_check_keys_on_a_composite_key_with_nulls_and_a_hot_key(spark):
+    data = [(1, None, None)] * 50 + [(1, None, "x"), (1, 2, None), (1, 2, None), (2, 2, "y"), (3, 1, "z")]
+    df = spark.createDataFrame(data, "a bigint, b bigint, v string")
+    out = rows(check_keys({"t": df}, {"t": ("a", "b")}))
+    assert out == [("t", "1,2", 2, 1), ("t", "1,NULL", 51, 2)]
+
+
 def test_check_references_counts_each_child_row(spark):
     child = spark.createDataFrame([(1,), (5,), (5,), (None,)], "p bigint")
     parent = spark.createDataFrame([(1,)], "id bigint")
