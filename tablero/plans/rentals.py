@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablero.functions.dates import DEFAULT_AS_OF, calendar_days, in_month, since
+from tablero.functions.dates import DEFAULT_AS_OF, calendar_days, in_month, since, ts_lit
 from tablero.functions.numeric import money, money_sum, zero_if_null
 from tablero.operators.relational import covering_groups, distinct_by_key, not_in, top_k
 from tablero.sources.tables import Tables
@@ -804,6 +804,73 @@ FROM pelicula p LEFT JOIN c ON c.id_pelicula = p.id_pelicula LEFT JOIN r ON r.id
 """
 
 
+def payment_gaps(db: Tables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Collection list: per customer, the rentals returned before ``as_of`` that have no payment.
+
+    Columns: the customer's id, name, surnames and email (null for a customer missing from the
+    customer table, who is still listed), the number of unpaid returned rentals, the amount owed
+    (the summed rental rate of their films; a copy or film without a rate adds nothing) and the
+    earliest such return. Largest debt first, then by customer id.
+
+    Unpaid rentals are counted per (customer, copy) before the rates are looked up, so the join
+    with the catalogue sees one row per pair, and a customer holding many rentals is combined
+    map-side.
+    """
+    returned = F.col("fecha_devolucion").isNotNull() & (F.col("fecha_devolucion") < ts_lit(as_of))
+    unpaid = rentals(db, "id_cliente", "id_inventario", "fecha_devolucion", where=returned).join(
+        paid_rental_ids(db), "id_alquiler", "left_anti"
+    )
+    per_copy = unpaid.groupBy("id_cliente", "id_inventario").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("fecha_devolucion").alias("_first")
+    )
+    rates = copies(db).join(db.pelicula.select("id_pelicula", "rental_rate"), "id_pelicula").select(
+        "id_inventario", "rental_rate"
+    )
+    per_customer = (
+        per_copy.join(rates, "id_inventario", "left")
+        .groupBy("id_cliente")
+        .agg(
+            F.sum("_n").cast("bigint").alias("alquileres_impagados"),
+            F.sum(F.col("rental_rate") * F.col("_n")).alias("_owed"),
+            F.min("_first").alias("primera_devolucion"),
+        )
+    )
+    customers = db.cliente.select("id_cliente", "nombre", "apellidos", "email")
+    return (
+        per_customer.join(customers, "id_cliente", "left")
+        .select(
+            "id_cliente",
+            "nombre",
+            "apellidos",
+            "email",
+            "alquileres_impagados",
+            zero_if_null("_owed").alias("importe_adeudado"),
+            "primera_devolucion",
+        )
+        .orderBy(F.col("importe_adeudado").desc(), F.col("id_cliente"))
+    )
+
+
+PAYMENT_GAPS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM alquiler),
+unpaid AS (
+  SELECT * FROM r
+  WHERE fecha_devolucion < TIMESTAMP '2025-07-01 00:00:00'
+    AND NOT EXISTS (SELECT 1 FROM pago p WHERE p.id_alquiler = r.id_alquiler)
+),
+g AS (
+  SELECT u.id_cliente, COUNT(*) AS n, SUM(f.rental_rate) AS owed, MIN(u.fecha_devolucion) AS first_return
+  FROM unpaid u LEFT JOIN inventario i ON i.id_inventario = u.id_inventario
+  LEFT JOIN pelicula f ON f.id_pelicula = i.id_pelicula
+  GROUP BY u.id_cliente
+)
+SELECT g.id_cliente, c.nombre, c.apellidos, c.email, g.n AS alquileres_impagados,
+       CAST(COALESCE(g.owed, 0) AS DECIMAL(18,2)) AS importe_adeudado, g.first_return AS primera_devolucion
+FROM g LEFT JOIN cliente c ON c.id_cliente = g.id_cliente
+ORDER BY importe_adeudado DESC, g.id_cliente
+"""
+
+
 # ---------------------------------------------------------------------------------------------
 # Entries over a data set folder, with default parameters
 
@@ -914,3 +981,7 @@ def run_store_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
 
 def run_film_utilization(spark: SparkSession, path: str) -> DataFrame:
     return film_utilization(Tables.at(spark, path))
+
+
+def run_payment_gaps(spark: SparkSession, path: str) -> DataFrame:
+    return payment_gaps(Tables.at(spark, path))

@@ -279,3 +279,36 @@ def test_a_payment_delivered_many_times_counts_once(spark):
     db = Tables.of(spark, alquiler=alquiler, pago=pago, cliente=cliente)
     assert rows(rentals.vip_flag(db), "id_cliente", "num_pagos", "total") == [(1, 1, D("4.00")), (2, 1, D("1.00"))]
     assert rows(rental_jobs.monthly_rental_report(db), "total_alquileres", "total_ingresos") == [(2, D("5.00"))]
+
+
+def test_payment_gaps_lists_unpaid_returns_once_per_rental(spark):
+    day = dt.datetime(2025, 6, 1)
+    later = dt.datetime(2025, 7, 2)
+    alquiler = spark.createDataFrame(
+        [
+            (1, 10, 100, 1, day, day, day),  # unpaid, delivered twice
+            (1, 10, 100, 1, day, day, day),
+            (2, 10, 100, 1, day, day, day),  # paid
+            (3, 10, 101, 1, day, later, day),  # returned after the cut-off
+            (4, 10, 999, 1, day, day, day),  # copy missing from the inventory
+            (5, 11, 101, 1, day, None, day),  # not returned
+            (6, 12, 101, 1, day, day, day),  # customer missing from the customer table
+        ],
+        SCHEMAS["alquiler"],
+    )
+    pago = spark.createDataFrame([(1, 2, 10, Decimal("2.99"), day)], SCHEMAS["pago"])
+    inventario = spark.createDataFrame([(100, 1000, 1), (101, 1001, 1)], SCHEMAS["inventario"])
+    pelicula = spark.createDataFrame(
+        [(1000, "A", 1, Decimal("2.99"), 90), (1001, "B", 1, Decimal("4.99"), 90)], SCHEMAS["pelicula"]
+    )
+    # Made-up customers for the test.
+    cliente = spark.createDataFrame(
+        [(10, "Ana", "Gil", "a@x", 1, 1, day, Decimal("0")), (11, "Luis", "Paz", None, 1, 1, day, Decimal("0"))],
+        SCHEMAS["cliente"],
+    )
+    db = Tables.of(spark, alquiler=alquiler, pago=pago, inventario=inventario, pelicula=pelicula, cliente=cliente)
+    out = [tuple(r) for r in rentals.payment_gaps(db, as_of="2025-07-01").collect()]
+    assert out == [
+        (12, None, None, None, 1, Decimal("4.99"), day),
+        (10, "Ana", "Gil", "a@x", 2, Decimal("2.99"), day),
+    ]

@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from tablero.operators.quality import repeated_keys
 from tablero.plans import budgets, rental_jobs, rentals
 from tablero.sources.tables import Tables
 
@@ -14,6 +15,7 @@ REPORTS = [
     rentals.largest_payment, rentals.top_revenue_categories, rentals.lapsed_customers, rentals.days_rented,
     rental_jobs.refresh_pending_balance, rental_jobs.rental_insert_guard, rental_jobs.monthly_rental_report,
     rental_jobs.rental_facts, budgets.budget_percent_spent, budgets.apply_expenses, budgets.daily_budget_summary,
+    rentals.payment_gaps,
 ]
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -36,3 +38,16 @@ def test_date_window_is_pushed_to_the_scan(spark, data_root):
 def test_only_needed_columns_are_read(spark, data_root):
     plan = _plan(rentals.top_customer(Tables.at(spark, os.path.join(data_root, "sf0.001"))))
     assert "ReadSchema: struct<id_alquiler:bigint,id_cliente:bigint,fecha_alquiler:timestamp_ntz>" in plan
+
+
+def test_key_check_shuffles_whole_rows_only_for_repeated_keys(spark, data_root):
+    db = Tables.at(spark, os.path.join(data_root, "sf0.001"))
+    plan = _plan(repeated_keys(db.alquiler, ["id_alquiler"]))
+    # Every shuffle that carries all columns sits above the semi join with the repeated keys.
+    wide = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "fecha_carga" in line]
+    assert wide
+    for line in wide:
+        assert "LeftSemi" in plan[plan.index(line):]
+    # The count per key shuffles the key alone.
+    assert "Exchange hashpartitioning(id_alquiler#" in plan
+

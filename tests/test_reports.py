@@ -14,7 +14,7 @@ MODULES = [
     "tablero.plans.quality",
     "tablero.sources.ingest",
 ]
-ORDERED = {"frequent_customers", "category_fans", "daily_store_rentals"}
+ORDERED = {"frequent_customers", "category_fans", "daily_store_rentals", "payment_gaps"}
 
 
 def _cases():
