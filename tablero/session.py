@@ -3,8 +3,9 @@
 The settings below are the ones every job in the library relies on: a fixed UTC session time zone
 (timestamps are stored without zone, but literals and casts still consult the session zone), adaptive
 execution so that shuffle partition counts, join strategies and skewed partitions are re-planned from
-runtime statistics, and a broadcast threshold that lets Catalyst broadcast the small, fixed catalogue
-tables while anything larger falls back to a sort-merge join.
+runtime statistics, a broadcast threshold that lets Catalyst broadcast the small, fixed catalogue
+tables while anything larger falls back to a sort-merge join, and a disk-backed state store for
+streams whose state grows with the data.
 """
 
 from __future__ import annotations
@@ -22,6 +23,13 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state (de-duplication keys kept for up to 91 days, per-key counters) lives in
+    # RocksDB on executor disk instead of the JVM heap, and each micro-batch commits only a
+    # changelog of the keys it touched.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
