@@ -14,6 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def _by_partition(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows grouped for a write partitioned by ``partition_by``.
+
+    The rebalance hint shuffles rows by the partition columns so each task writes few partitions
+    and each partition gets few files; adaptive execution splits a partition that holds a large
+    share of the rows (one busy month) into pieces of the advisory size and merges small ones, so
+    no task receives a whole hot partition and the file count follows the data, not the task
+    count times the partition count.
+    """
+    return df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by)
+
+
 def read_back(spark: SparkSession, path: str, schema: StructType, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a written table with its declared schema (partition columns keep their types)."""
     df = spark.read.schema(schema).parquet(path)
@@ -24,8 +36,7 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     """Write ``df`` as the complete table at ``path`` and return it as read back."""
     writer = df.write.mode("overwrite")
     if partition_by:
-        df = df.sortWithinPartitions(*partition_by)
-        writer = df.write.mode("overwrite").partitionBy(*partition_by)
+        writer = _by_partition(df, partition_by).write.mode("overwrite").partitionBy(*partition_by)
     writer.parquet(path)
     return read_back(df.sparkSession, path, df.schema, df.columns)
 
@@ -37,7 +48,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     copy, and runs for other dates are untouched.
     """
     (
-        df.sortWithinPartitions(*partition_by)
+        _by_partition(df, partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -62,6 +73,6 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFr
     """
     writer = df.write.mode("append")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = _by_partition(df, partition_by).write.mode("append").partitionBy(*partition_by)
     writer.parquet(path)
     return read_back(df.sparkSession, path, df.schema, df.columns)

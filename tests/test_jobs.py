@@ -7,11 +7,13 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablero.operators.guards import GuardRejected
 from tablero.plans import budgets, rental_jobs
 from tablero.sources import ingest
 from tablero.sources.schemas import SCHEMAS
+from tablero.sources.sinks import write_snapshot
 from tablero.sources.tables import Tables
 
 D = Decimal
@@ -89,3 +91,14 @@ def test_dated_jobs_replace_their_own_rows_on_rerun(spark):
     rental_jobs.write_idle_film_alerts(db, out, "2025-07-02")
     table = spark.read.parquet(out)
     assert sorted((r["id_pelicula"], str(r["dia"])) for r in table.collect()) == [(2, "2025-07-01"), (2, "2025-07-02")]
+
+
+def test_partitioned_snapshot_writes_few_files_per_partition(spark):
+    path = os.path.join(_scratch(), "by_month")
+    df = spark.range(4000, numPartitions=16).select("id", (F.col("id") % 3).alias("mes"))
+    back = write_snapshot(df, path, ["mes"])
+    assert back.count() == 4000
+    for month in range(3):
+        folder = os.path.join(path, f"mes={month}")
+        files = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+        assert len(files) == 1, files
