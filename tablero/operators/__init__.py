@@ -7,6 +7,7 @@ from tablero.operators.relational import (
     assign_dense_ids,
     covering_groups,
     distinct_by_key,
+    distinct_rows,
     first_per_key,
     latest_per_key,
     not_in,
@@ -26,6 +27,7 @@ __all__ = [
     "covering_groups",
     "dangling_references",
     "distinct_by_key",
+    "distinct_rows",
     "ensure_accepted",
     "first_per_key",
     "label",

@@ -28,6 +28,24 @@ def distinct_by_key(df: DataFrame, key: str | Sequence[str], *columns: str) -> D
     return df.dropDuplicates(keys)
 
 
+def distinct_rows(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """The distinct rows of ``df``, shuffling whole rows only where ``key`` repeats.
+
+    Rows are counted per key first (only the key is shuffled, and partial aggregation absorbs a
+    hot key). A row whose key occurs once cannot equal any other row, so it passes through
+    unshuffled; the rows of repeated keys, usually a small share, take a full-row ``distinct``,
+    where copies collapse map-side. The repeated keys are matched null-safely, and adaptive
+    execution broadcasts them when they turn out small. The result equals ``df.distinct()``.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = counts.filter(F.col("_n") > 1).select(*[F.col(k).alias(f"_r{i}") for i, k in enumerate(keys)])
+    on = [df[k].eqNullSafe(repeated[f"_r{i}"]) for i, k in enumerate(keys)]
+    single = df.join(repeated, on, "left_anti")
+    multiple = df.join(repeated, on, "left_semi").distinct()
+    return single.unionByName(multiple)
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows by ``order``; the caller passes a total order (ending in a unique key).
 

@@ -1,7 +1,7 @@
 """Batch ingestion of raw rental and payment deliveries into clean, month-partitioned tables.
 
 Raw files are read with the declared schema. Rows delivered twice are exact copies, so a full-row
-``distinct`` keeps one of each. Every distinct row is either written to the clean table or to a
+distinct keeps one of each; it shuffles whole rows only for the keys that repeat. Every distinct row is either written to the clean table or to a
 quarantine table with its reasons, never both. Membership checks find the few unknown key values
 first (distinct child keys anti-joined with the parent keys) and only then flag the rows holding
 them, so the raw rows never meet a large dimension table keyed by a skewed column.
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablero.functions.dates import first_of_month
+from tablero.operators.relational import distinct_rows
 from tablero.session import output_dir
 from tablero.sources.schemas import SCHEMAS
 from tablero.sources.sinks import write_snapshot
@@ -32,10 +33,16 @@ def read_raw(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
-def flag_unknown(rows: DataFrame, column: str, parent: DataFrame, parent_column: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: true where ``rows.column`` is non-null and absent from the parent."""
+def flag_unknown(
+    rows: DataFrame, column: str, parent: DataFrame, parent_column: str, flag: str, keys: DataFrame | None = None
+) -> DataFrame:
+    """Add boolean ``flag``: true where ``rows.column`` is non-null and absent from the parent.
+
+    ``keys``, when given, is where the values of ``column`` are looked up instead of ``rows`` (for
+    example the raw rows before de-duplication, which hold the same values and read one column).
+    """
     unknown = (
-        rows.select(column)
+        (rows if keys is None else keys).select(column)
         .filter(F.col(column).isNotNull())
         .distinct()
         .join(parent.select(F.col(parent_column).alias(column)).distinct(), column, "left_anti")
@@ -97,9 +104,9 @@ def clean_rentals(
     columns = [f.name for f in SCHEMAS["alquiler"].fields]
     rows = raw.select(*columns)
     if distinct:
-        rows = rows.distinct()
-    rows = flag_unknown(rows, "id_cliente", cliente, "id_cliente", "_no_customer")
-    rows = flag_unknown(rows, "id_inventario", inventario, "id_inventario", "_no_copy")
+        rows = distinct_rows(rows, "id_alquiler")
+    rows = flag_unknown(rows, "id_cliente", cliente, "id_cliente", "_no_customer", keys=raw)
+    rows = flag_unknown(rows, "id_inventario", inventario, "id_inventario", "_no_copy", keys=raw)
     good, bad = split_valid(rows, _rental_checks(), columns)
     return good.withColumn("mes", first_of_month("fecha_alquiler")), bad
 
@@ -107,8 +114,8 @@ def clean_rentals(
 def clean_payments(raw: DataFrame, alquiler: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean payments with ``mes``, quarantined payments with ``motivo``)."""
     columns = [f.name for f in SCHEMAS["pago"].fields]
-    rows = raw.select(*columns).distinct()
-    rows = flag_unknown(rows, "id_alquiler", alquiler, "id_alquiler", "_no_rental")
+    rows = distinct_rows(raw.select(*columns), "id_pago")
+    rows = flag_unknown(rows, "id_alquiler", alquiler, "id_alquiler", "_no_rental", keys=raw)
     rows = rows.withColumn("_no_rental", F.col("_no_rental") | F.col("id_alquiler").isNull())
     checks = [(F.col("_no_rental"), UNKNOWN_RENTAL), (F.col("total").isNull(), NO_AMOUNT)]
     good, bad = split_valid(rows, checks, columns)

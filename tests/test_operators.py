@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablero.functions.text import money_text
 from tablero.operators.guards import GuardRejected, ensure_accepted, label
 from tablero.operators.quality import check_keys, check_references
-from tablero.operators.relational import assign_dense_ids, covering_groups, latest_per_key, not_in, top_k
+from tablero.operators.relational import assign_dense_ids, covering_groups, distinct_rows, latest_per_key, not_in, top_k
 from tablero.plans import budgets, cars, rental_changes, rental_jobs, rentals
 from tablero.sources.schemas import SCHEMAS
 from tablero.sources.tables import Tables
@@ -312,3 +312,10 @@ def test_payment_gaps_lists_unpaid_returns_once_per_rental(spark):
         (12, None, None, None, 1, Decimal("4.99"), day),
         (10, "Ana", "Gil", "a@x", 2, Decimal("2.99"), day),
     ]
+
+
+def test_distinct_rows_equals_a_full_distinct(spark):
+    data = [(1, "a")] * 30 + [(1, "b"), (2, "a"), (None, "z"), (None, "z"), (None, None), (3, None), (3, None), (4, "x")]
+    df = spark.createDataFrame(data, "k bigint, v string")
+    assert rows(distinct_rows(df, "k")) == rows(df.distinct())
+    assert rows(distinct_rows(df.limit(0), "k")) == []
