@@ -7,6 +7,7 @@ import pytest
 
 from tablero.operators.quality import repeated_keys
 from tablero.plans import budgets, rental_jobs, rentals
+from tablero.sources.ingest import clean_rentals, read_raw
 from tablero.sources.tables import Tables
 
 REPORTS = [
@@ -24,6 +25,21 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _whole_row_shuffles_sit_above_semi_joins(plan, column):
+    """Every exchange that carries ``column`` (a non-key column) has a semi join in its own subtree."""
+    lines = plan.splitlines()
+    wide = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(" in line and column in line]
+    for i in wide:
+        depth = len(lines[i]) - len(lines[i].lstrip(" :|+-"))
+        subtree = []
+        for line in lines[i + 1:]:
+            if len(line) - len(line.lstrip(" :|+-")) <= depth:
+                break
+            subtree.append(line)
+        assert any("LeftSemi" in line for line in subtree), lines[i]
+    return len(wide)
+
+
 @pytest.mark.parametrize("report", REPORTS, ids=lambda f: f.__name__)
 def test_no_python_and_no_products(spark, data_root, report):
     plan = _plan(report(Tables.at(spark, os.path.join(data_root, "sf0.001"))))
@@ -44,10 +60,14 @@ def test_key_check_shuffles_whole_rows_only_for_repeated_keys(spark, data_root):
     db = Tables.at(spark, os.path.join(data_root, "sf0.001"))
     plan = _plan(repeated_keys(db.alquiler, ["id_alquiler"]))
     # Every shuffle that carries all columns sits above the semi join with the repeated keys.
-    wide = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "fecha_carga" in line]
-    assert wide
-    for line in wide:
-        assert "LeftSemi" in plan[plan.index(line):]
+    assert _whole_row_shuffles_sit_above_semi_joins(plan, "fecha_carga") > 0
     # The count per key shuffles the key alone.
     assert "Exchange hashpartitioning(id_alquiler#" in plan
 
+
+
+def test_ingestion_shuffles_whole_rows_only_for_repeated_keys(spark, data_root):
+    path = os.path.join(data_root, "sf0.001")
+    db = Tables.at(spark, path)
+    good, _ = clean_rentals(read_raw(spark, os.path.join(path, "alquiler.parquet"), "alquiler"), db.cliente, db.inventario)
+    assert _whole_row_shuffles_sit_above_semi_joins(_plan(good), "fecha_carga") > 0
