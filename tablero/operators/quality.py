@@ -27,12 +27,12 @@ def repeated_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     repeated = counts.select(*[F.col(c).alias(f"_r{i}") for i, c in enumerate(key)])
     on = [df[c].eqNullSafe(repeated[f"_r{i}"]) for i, c in enumerate(key)]
     rows = df.join(repeated, on, "left_semi").distinct()
-    distinct_rows = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n_distinct"))
-    joined = counts.join(distinct_rows, [counts[c].eqNullSafe(distinct_rows[c]) for c in key])
+    per_key = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n_distinct"))
+    joined = counts.join(per_key, [counts[c].eqNullSafe(per_key[c]) for c in key])
     return joined.select(
         _key_text([counts[c] for c in key]).alias("key_value"),
         counts["n_rows"].cast("bigint").alias("n_rows"),
-        distinct_rows["n_distinct"].cast("bigint").alias("n_distinct"),
+        per_key["n_distinct"].cast("bigint").alias("n_distinct"),
     )
 
 

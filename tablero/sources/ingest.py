@@ -1,12 +1,12 @@
 """Batch ingestion of raw rental and payment deliveries into clean, month-partitioned tables.
 
 Raw files are read with the declared schema. Rows delivered twice are exact copies, so a full-row
-distinct keeps one of each; it shuffles whole rows only for the keys that repeat. Every distinct row is either written to the clean table or to a
-quarantine table with its reasons, never both. Membership checks find the few unknown key values
-first (distinct child keys anti-joined with the parent keys) and only then flag the rows holding
-them, so the raw rows never meet a large dimension table keyed by a skewed column.
-The clean table is written whole with ``overwrite``, so a rerun, or a restart after a stop, leaves
-the same table behind.
+distinct keeps one of each; it shuffles whole rows only for the keys that repeat. Every distinct row
+is either written to the clean table or to a quarantine table with its reasons, never both.
+Membership checks find the few unknown key values first (distinct child keys anti-joined with the
+parent keys) and only then flag the rows holding them, so the raw rows never meet a large dimension
+table keyed by a skewed column. The clean table is written whole with ``overwrite``, so a rerun, or
+a restart after a stop, leaves the same table behind.
 """
 
 from __future__ import annotations
