@@ -319,3 +319,7 @@ def test_distinct_rows_equals_a_full_distinct(spark):
     df = spark.createDataFrame(data, "k bigint, v string")
     assert rows(distinct_rows(df, "k")) == rows(df.distinct())
     assert rows(distinct_rows(df.limit(0), "k")) == []
+    pairs = spark.createDataFrame(
+        [(1, None, "a"), (1, None, "a"), (1, None, "b"), (1, 2, "a"), (2, 2, None), (2, 2, None)], "a bigint, b bigint, v string"
+    )
+    assert rows(distinct_rows(pairs, ["a", "b"])) == rows(pairs.distinct())
