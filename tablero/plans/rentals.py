@@ -871,6 +871,56 @@ ORDER BY importe_adeudado DESC, g.id_cliente
 """
 
 
+def overdue_rentals(db: Tables, as_of: dt.date | str = DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+    """Reminder list: rentals not yet returned that started more than ``days`` days before ``as_of``.
+
+    One row per distinct rental with the customer's contact (null for a customer missing from the
+    customer table), the film title (null for an unknown copy or film) and the whole days it has
+    been out at midnight of ``as_of``. Longest out first, then by rental id. The open-rental filter
+    and the start cut-off reach the scan; customers and films are looked up per rental, so no
+    customer's rentals are gathered in one task.
+    """
+    cutoff = ts_lit(as_of) - F.make_interval(days=F.lit(days))
+    out = rentals(
+        db,
+        "id_cliente",
+        "id_inventario",
+        "fecha_alquiler",
+        where=F.col("fecha_devolucion").isNull() & (F.col("fecha_alquiler") < cutoff),
+    )
+    titles = copies(db).join(db.pelicula.select("id_pelicula", "titulo"), "id_pelicula").select("id_inventario", "titulo")
+    customers = db.cliente.select("id_cliente", "nombre", "apellidos", "email")
+    return (
+        out.join(customers, "id_cliente", "left")
+        .join(titles, "id_inventario", "left")
+        .select(
+            "id_alquiler",
+            "id_cliente",
+            "nombre",
+            "apellidos",
+            "email",
+            "titulo",
+            "fecha_alquiler",
+            calendar_days("fecha_alquiler", ts_lit(as_of)).cast("int").alias("dias_fuera"),
+        )
+        .orderBy(F.col("dias_fuera").desc(), F.col("id_alquiler"))
+    )
+
+
+OVERDUE_RENTALS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM alquiler)
+SELECT r.id_alquiler, r.id_cliente, c.nombre, c.apellidos, c.email, f.titulo, r.fecha_alquiler,
+       CAST(date_diff('day', CAST(r.fecha_alquiler AS DATE), DATE '2025-07-01') AS INTEGER) AS dias_fuera
+FROM r
+LEFT JOIN cliente c ON c.id_cliente = r.id_cliente
+LEFT JOIN (
+  SELECT i.id_inventario, p.titulo FROM inventario i JOIN pelicula p ON p.id_pelicula = i.id_pelicula
+) f ON f.id_inventario = r.id_inventario
+WHERE r.fecha_devolucion IS NULL AND r.fecha_alquiler < TIMESTAMP '2025-06-24 00:00:00'
+ORDER BY dias_fuera DESC, r.id_alquiler
+"""
+
+
 # ---------------------------------------------------------------------------------------------
 # Entries over a data set folder, with default parameters
 
@@ -985,3 +1035,7 @@ def run_film_utilization(spark: SparkSession, path: str) -> DataFrame:
 
 def run_payment_gaps(spark: SparkSession, path: str) -> DataFrame:
     return payment_gaps(Tables.at(spark, path))
+
+
+def run_overdue_rentals(spark: SparkSession, path: str) -> DataFrame:
+    return overdue_rentals(Tables.at(spark, path))

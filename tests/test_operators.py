@@ -323,3 +323,28 @@ def test_distinct_rows_equals_a_full_distinct(spark):
         [(1, None, "a"), (1, None, "a"), (1, None, "b"), (1, 2, "a"), (2, 2, None), (2, 2, None)], "a bigint, b bigint, v string"
     )
     assert rows(distinct_rows(pairs, ["a", "b"])) == rows(pairs.distinct())
+
+
+def test_overdue_rentals_lists_open_rentals_past_the_cut_off_once(spark):
+    start = dt.datetime(2025, 6, 1, 18)
+    recent = dt.datetime(2025, 6, 28)
+    alquiler = spark.createDataFrame(
+        [
+            (1, 10, 100, 1, start, None, start),  # open, delivered twice
+            (1, 10, 100, 1, start, None, start),
+            (2, 10, 100, 1, start, dt.datetime(2025, 6, 3), start),  # returned
+            (3, 10, 100, 1, recent, None, recent),  # open, but too recent
+            (4, 12, 999, 1, start, None, start),  # unknown customer and copy
+        ],
+        SCHEMAS["alquiler"],
+    )
+    inventario = spark.createDataFrame([(100, 1000, 1)], SCHEMAS["inventario"])
+    pelicula = spark.createDataFrame([(1000, "A", 1, Decimal("2.99"), 90)], SCHEMAS["pelicula"])
+    # Made-up customer for the test.
+    cliente = spark.createDataFrame([(10, "Ana", "Gil", "a@x", 1, 1, start, Decimal("0"))], SCHEMAS["cliente"])
+    db = Tables.of(spark, alquiler=alquiler, inventario=inventario, pelicula=pelicula, cliente=cliente)
+    out = [tuple(r) for r in rentals.overdue_rentals(db, as_of="2025-07-01", days=7).collect()]
+    assert out == [
+        (1, 10, "Ana", "Gil", "a@x", "A", start, 30),
+        (4, 12, None, None, None, None, start, 30),
+    ]

@@ -16,7 +16,7 @@ REPORTS = [
     rentals.largest_payment, rentals.top_revenue_categories, rentals.lapsed_customers, rentals.days_rented,
     rental_jobs.refresh_pending_balance, rental_jobs.rental_insert_guard, rental_jobs.monthly_rental_report,
     rental_jobs.rental_facts, budgets.budget_percent_spent, budgets.apply_expenses, budgets.daily_budget_summary,
-    rentals.payment_gaps,
+    rentals.payment_gaps, rentals.overdue_rentals,
 ]
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -71,3 +71,9 @@ def test_ingestion_shuffles_whole_rows_only_for_repeated_keys(spark, data_root):
     db = Tables.at(spark, path)
     good, _ = clean_rentals(read_raw(spark, os.path.join(path, "alquiler.parquet"), "alquiler"), db.cliente, db.inventario)
     assert _whole_row_shuffles_sit_above_semi_joins(_plan(good), "fecha_carga") > 0
+
+
+def test_open_rental_filters_reach_the_scan(spark, data_root):
+    plan = _plan(rentals.overdue_rentals(Tables.at(spark, os.path.join(data_root, "sf0.001"))))
+    assert "IsNull(fecha_devolucion)" in plan
+    assert "LessThan(fecha_alquiler,2025-06-24T00:00)" in plan

@@ -14,7 +14,7 @@ MODULES = [
     "tablero.plans.quality",
     "tablero.sources.ingest",
 ]
-ORDERED = {"frequent_customers", "category_fans", "daily_store_rentals", "payment_gaps"}
+ORDERED = {"frequent_customers", "category_fans", "daily_store_rentals", "payment_gaps", "overdue_rentals"}
 
 
 def _cases():
