@@ -63,25 +63,41 @@ def split_valid(rows: DataFrame, checks: list[tuple[Column, str]], columns: list
     return good, bad
 
 
-def flag_missing(rows: DataFrame, column: str, parent: DataFrame, parent_column: str, flag: str) -> DataFrame:
+def flag_missing(
+    rows: DataFrame, column: str, parent: DataFrame, parent_column: str, flag: str, spread: int = 1, by: str | None = None
+) -> DataFrame:
     """Like ``flag_unknown``, with one direct left join against the distinct parent keys.
 
     It references ``rows`` once, so it suits streams, where each micro-batch meets the static
-    parent keys in a single linear plan.
+    parent keys in a single linear plan. Stream batches are planned without adaptive execution, so
+    when the parent keys are too many to broadcast, ``spread`` > 1 splits every key over that many
+    buckets: each row takes the bucket of its ``by`` column's hash, and each parent key is repeated
+    once per bucket, so the rows of a hot key are shuffled to ``spread`` tasks instead of one.
     """
     keys = parent.select(F.col(parent_column).alias(column)).distinct().withColumn("_hit", F.lit(True))
+    on = [column]
+    if spread > 1:
+        rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(by or column), F.lit(spread)))
+        keys = keys.withColumn("_bucket", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(spread - 1).cast("bigint"))))
+        on = [column, "_bucket"]
     return (
-        rows.join(keys, column, "left")
+        rows.join(keys, on, "left")
         .withColumn(flag, F.col(column).isNotNull() & F.col("_hit").isNull())
-        .drop("_hit")
+        .drop("_hit", "_bucket")
     )
 
 
-def rental_reasons(rows: DataFrame, cliente: DataFrame, inventario: DataFrame) -> DataFrame:
-    """The rental columns plus ``motivo``: the reasons a row is bad, or null for a good row."""
+def rental_reasons(rows: DataFrame, cliente: DataFrame, inventario: DataFrame, key_spread: int = 1) -> DataFrame:
+    """The rental columns plus ``motivo``: the reasons a row is bad, or null for a good row.
+
+    ``key_spread`` > 1 splits the customer and copy keys over that many buckets of rental ids
+    (see ``flag_missing``), for catalogues too large to broadcast.
+    """
     columns = [f.name for f in SCHEMAS["alquiler"].fields]
-    flagged = flag_missing(rows.select(*columns), "id_cliente", cliente, "id_cliente", "_no_customer")
-    flagged = flag_missing(flagged, "id_inventario", inventario, "id_inventario", "_no_copy")
+    flagged = flag_missing(
+        rows.select(*columns), "id_cliente", cliente, "id_cliente", "_no_customer", key_spread, "id_alquiler"
+    )
+    flagged = flag_missing(flagged, "id_inventario", inventario, "id_inventario", "_no_copy", key_spread, "id_alquiler")
     reason = _reasons(*_rental_checks())
     return flagged.select(*columns, F.when(reason != "", reason).alias("motivo"))
 

@@ -67,16 +67,19 @@ def start_rental_ingest(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    key_spread: int = 1,
 ) -> StreamingQuery:
     """Start continuous ingestion of the rental files landing in ``source``.
 
     One query reads the stream once, drops repeated deliveries across batches, and writes good rows
     to ``sink/destino=alquiler`` and bad rows (unknown customer or copy, return before rental), with
     their reasons, to ``sink/destino=cuarentena``, both partitioned by month. The checkpoint lets a
-    restart resume without loss, and replayed batches rewrite their own partitions.
+    restart resume without loss, and replayed batches rewrite their own partitions. Set
+    ``key_spread`` above 1 when the customer or copy keys are too many to broadcast, so a customer
+    holding a large share of a batch is checked by several tasks.
     """
     rentals = distinct_rental_stream(read_stream(spark, source, SCHEMAS["alquiler"], max_files_per_trigger))
-    checked = rental_reasons(rentals, cliente, inventario).select(
+    checked = rental_reasons(rentals, cliente, inventario, key_spread).select(
         "*",
         first_of_month("fecha_alquiler").alias("mes"),
         F.when(F.col("motivo").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE)).alias("destino"),

@@ -126,3 +126,31 @@ def test_rental_ingest_stream_matches_batch_ingest_across_batches_and_restarts(s
     assert streamed == sorted(tuple(r) for r in good.collect())
     assert [r[0] for r in streamed] == [1, 3]
     assert [r["id_alquiler"] for r in rental_streams.read_quarantined_rentals(spark, sink).collect()] == [2]
+
+
+def test_rental_ingest_stream_with_spread_keys_matches_batch_without_broadcasts(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, sink, checkpoint = (os.path.join(base, p) for p in ("landing", "sink", "checkpoint"))
+    cliente = spark.createDataFrame(
+        [(1, "n", "a", None, 1, 1, dt.datetime(2025, 1, 1), None), (2, "m", "b", None, 1, 1, dt.datetime(2025, 1, 1), None)],
+        SCHEMAS["cliente"],
+    )
+    inventario = spark.createDataFrame([(1, 1, 1), (2, 1, 1)], SCHEMAS["inventario"])
+    first = [_rental(i, 1, 1 + i % 20, copy=1 + i % 3, customer=1) for i in range(1, 31)] + [_rental(31, 1, 2, customer=7)]
+    second = [_rental(5, 1, 6, copy=3, customer=1), _rental(32, 1, 25, customer=2)]  # rental 5 delivered again
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for batch in (first, second):
+            _land(spark, batch, SCHEMAS["alquiler"], source)
+            rental_streams.start_rental_ingest(
+                spark, source, cliente, inventario, sink, checkpoint, key_spread=3
+            ).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    streamed = sorted(tuple(r) for r in rental_streams.read_ingested_rentals(spark, sink).collect())
+    good, bad = clean_rentals(spark.createDataFrame(first + second, SCHEMAS["alquiler"]), cliente, inventario)
+    assert streamed == sorted(tuple(r) for r in good.collect())
+    quarantined = sorted(r["id_alquiler"] for r in rental_streams.read_quarantined_rentals(spark, sink).collect())
+    assert quarantined == sorted(r["id_alquiler"] for r in bad.collect())
+    assert quarantined
