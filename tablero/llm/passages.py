@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tablero.llm.common import text_of
 
-# Chunk sizes in bytes: the least and the largest, and the bits that must be zero at a cut.
-LEAST, MOST, CUT_BITS = 32, 256, 5
+# Chunk sizes in bytes: the least and the largest, and the bits that must be zero at a cut. Cuts lie
+# 64 bytes apart on average, far more than the least size, so two copies of a passage soon agree on them.
+LEAST, MOST, CUT_BITS = 16, 256, 6
 _REACH = 32  # bytes that a 32-bit gear hash remembers
 _BLOCK = 1 << 20
 _GEAR = np.array([xxhash.xxh32_intdigest(bytes([b]), 7) for b in range(256)], np.uint32)
@@ -95,7 +96,7 @@ def chunks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(cut, f"{schema}, at bigint, size int, h bigint, g bigint")
 
 
-def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", least_bytes: int = 128) -> DataFrame:
+def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", least_bytes: int = 80) -> DataFrame:
     """(id, mark, passages): the passages of each document that stand earlier in the corpus.
 
     A chunk is repeated when the same digest occurs in a document with a smaller id, or earlier in
@@ -127,7 +128,7 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", l
     return runs.groupBy("id", "mark").agg(passages.alias("passages"))
 
 
-def drop_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", least_bytes: int = 128) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", least_bytes: int = 80) -> DataFrame:
     """``docs`` with every passage removed that stands earlier in the corpus.
 
     The first document to have a passage, by id, keeps it. Adds ``n_dropped_bytes`` and ``passages``

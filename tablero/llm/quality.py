@@ -105,8 +105,7 @@ def estimate(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> t
 
     Junk of one kind usually upsets one rule only, which votes alone cannot tell from a false alarm.
     So estimation starts from a belief, worth ``BELIEF`` times the documents: a rule fires on
-    ``HIT_RATE`` of the bad documents and on ``FALSE_ALARMS`` of the good ones. A rule that keeps
-    firing where the others see nothing wrong still loses weight.
+    ``HIT_RATE`` of the bad documents and on ``FALSE_ALARMS`` of the good ones.
     """
     if not patterns:
         return 0.0, []

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tablero.llm.common import stored, text_of
 
-SHARD_ROWS = 20_000
+SHARD_ROWS, SPLITS = 20_000, 2
 _VOTES = 1 << 16
 
 
@@ -142,8 +142,8 @@ def _shards(values: DataFrame, max_bits: int, shard_rows: int) -> DataFrame:
     """(mask, key, fp): every pair of values within ``max_bits`` bits shares at least one shard.
 
     A shard is the set of values that agree on the bits of ``mask``. A shard of more than
-    ``shard_rows`` values is split by the same rule on the bits that are still free, until few
-    enough bits are left that distinct values cannot fill it.
+    ``shard_rows`` values is split by the same rule on the bits that are still free, at most
+    ``SPLITS`` times, as each split copies its values to ``max_bits + 1`` smaller shards.
     """
     spark, parts = values.sparkSession, max_bits + 1
     layout = [(block, [b for b in range(64) if b not in block]) for block in _blocks(list(range(64)), parts)]
@@ -153,7 +153,7 @@ def _shards(values: DataFrame, max_bits: int, shard_rows: int) -> DataFrame:
     while True:
         full = rows.groupBy("mask", "key").count().filter(F.col("count") > shard_rows).drop("count")
         full = stored(full, "full-shards")
-        if full.isEmpty() or len(layout[0][1]) <= 2 * parts:
+        if full.isEmpty() or len(layout) >= parts ** (SPLITS + 1):
             return rows if done is None else done.unionByName(rows)
         kept = rows.join(full, ["mask", "key"], "left_anti")
         done = kept if done is None else done.unionByName(kept)

@@ -148,15 +148,19 @@ def features(word: str, shortest: int = 3, longest: int = 12) -> list[str]:
     return [word[:n] for n in range(shortest, min(longest, len(word)) + 1)] + [word + " "]
 
 
-def without_copies(docs: list[list[str]]) -> list[list[str]]:
-    """``docs`` (lists of distinct words) without near copies, as told by two min-hashes of their long words."""
-    seen, kept = set(), []
+def without_copies(docs: list[list[str]], sketch: int = 8) -> list[list[str]]:
+    """``docs`` (lists of distinct words) without those that share most words with an earlier one.
+
+    Documents are compared by the ``sketch`` smallest hashes of their words.
+    """
+    having, kept = defaultdict(list), []
     for words in docs:
-        long = [w.encode() for w in words if len(w) >= 8]
-        keys = {(seed, min(xxhash.xxh32_intdigest(w, seed) for w in long)) for seed in (1, 2)} if long else set()
-        if not keys & seen:
+        least = heapq.nsmallest(sketch, (xxhash.xxh32_intdigest(w.encode("utf-8", "surrogatepass")) for w in words))
+        shared = Counter(i for h in least for i in having[h])
+        if max(shared.values(), default=0) <= 0.6 * len(least):
+            for h in least:
+                having[h].append(len(kept))
             kept.append(words)
-        seen |= keys
     return kept
 
 
