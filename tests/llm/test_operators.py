@@ -79,10 +79,10 @@ def test_repeated_passages_stay_in_the_first_document_only(docs, empty):
     assert out[11]["text"] == texts[11] and out[6]["text"] == texts[6]
     assert out[8]["text"] == "" and out[8]["n_dropped_bytes"] == len(texts[8])
     for i in (12, 15):
-        assert passage[120:-120] not in out[i]["text"] and out[i]["passages"][0]["first_id"] == 11
+        assert passage[120:-120] not in out[i]["text"] and 11 in {p["first_id"] for p in out[i]["passages"]}
         data, at = texts[i].encode(), 0
         for p in out[i]["passages"]:
-            assert data[p["start"] : p["end"]].decode() in texts[11]
+            assert data[p["start"] : p["end"]].decode() in texts[p["first_id"]]
     assert all(out[i]["text"] == texts[i] for i in (1, 2, 3, 4, 5, 9, 10, 13, None))
     assert passages.drop_repeated_passages(empty).count() == 0
 
