@@ -8,11 +8,14 @@ windows partitioned by a possibly skewed key.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablero.session import output_dir
+
 
 def distinct_by_key(df: DataFrame, key: str | Sequence[str], *columns: str) -> DataFrame:
     """One row per key for tables whose repeated rows are exact copies.
@@ -115,24 +118,25 @@ def first_per_key(df: DataFrame, key: str, order: Sequence[str], value: str) ->
 def assign_dense_ids(df: DataFrame, order: Sequence[str], start: Column | int, name: str = "id") -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` in ``order`` (which must be unique per row).
 
-    The rows are range-partitioned on ``order`` and sorted within each partition; each row's
-    position in its partition comes from ``monotonically_increasing_id`` and each partition's offset
-    from a running total over the per-partition counts, a table with one row per partition. No
-    step puts all rows in one task, and a hot value of the leading column is split by the rest of
-    the ordering.
+    The rows are range-partitioned on ``order``, sorted, and written once to the shared folder with
+    their partition number. Range partitioning samples its input, so running it again could cut the
+    rows elsewhere; counts and ids therefore both come from the written table. A row's id is its
+    position in its partition after the rows of all earlier partitions. No step puts all rows in one
+    task, and a hot value of the leading column is split by the rest of the ordering.
     """
     start_col = F.lit(start) if isinstance(start, int) else start
+    at = F.monotonically_increasing_id()
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_mono", F.monotonically_increasing_id()).withColumn(
-        "_part", F.shiftright(F.col("_mono"), 33)
-    )
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    path = output_dir(df.sparkSession, "ordered", uuid.uuid4().hex)
+    ranged.withColumn("_at", at).withColumn("_part", F.shiftright("_at", 33)).write.parquet(path)
+    placed = df.sparkSession.read.parquet(path)
+    counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
     )
-    numbered = tagged.join(F.broadcast(offsets), "_part")
-    position = F.col("_mono") - F.shiftleft(F.col("_part"), 33)
+    numbered = placed.join(F.broadcast(offsets), "_part")
+    position = F.col("_at") - F.shiftleft(F.col("_part"), 33)
     return numbered.withColumn(
         name, (start_col + F.coalesce(F.col("_before"), F.lit(0)) + position + 1).cast("bigint")
-    ).drop("_mono", "_part", "_before")
+    ).drop("_at", "_part", "_before")

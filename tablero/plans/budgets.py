@@ -12,6 +12,7 @@ delete, expense posting) are operators over a batch of changes that return a new
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from tablero.operators.guards import ensure_accepted, label, split
 from tablero.operators.relational import assign_dense_ids, latest_per_key
 from tablero.session import output_dir
 from tablero.sources.schemas import SCHEMAS
-from tablero.sources.sinks import read_back, replace_partitions, write_snapshot
+from tablero.sources.sinks import read_back, replace_partition, replace_partitions, write_snapshot
 from tablero.sources.tables import Tables
 
 BUDGET_COLUMNS = [f.name for f in SCHEMAS["presupuestos"].fields]
@@ -76,7 +77,7 @@ GROUP BY p.id, p.monto
 
 
 def _cents(column: Column) -> Column:
-    return (column * 100).cast("bigint")
+    return (column * 100).cast("decimal(38,0)")
 
 
 def percent_of(part: Column, whole: Column) -> Column:
@@ -85,9 +86,10 @@ def percent_of(part: Column, whole: Column) -> Column:
     The quotient is taken in integer cents, so no intermediate decimal rounding can move a value
     that sits exactly on a half. A zero whole gives 0.00; a null whole gives null.
     """
-    num = _cents(part) * 10000
+    num = (_cents(part) * 10000).cast("decimal(38,0)")
     den = _cents(whole)
-    magnitude = F.floor((F.abs(num) * 2 + F.abs(den)) / (F.abs(den) * 2).cast("decimal(38,0)"))
+    above, below = (F.abs(num) * 2 + F.abs(den)).cast("decimal(38,0)"), (F.abs(den) * 2).cast("decimal(38,0)")
+    magnitude = (above - above % below) / below
     signed = F.when((num < 0) != (den < 0), -magnitude).otherwise(magnitude)
     exact = (signed.cast("decimal(38,0)") / 100).cast(MONEY_TYPE)
     return F.when(whole.isNull(), F.lit(None).cast(MONEY_TYPE)).when(
@@ -359,13 +361,24 @@ def write_close_old_budgets(db: Tables, out: str, as_of: dt.date | str = DEFAULT
     return write_snapshot(close_old_budgets(db, as_of), out)
 
 
+def write_update_budgets(
+    budgets: DataFrame, changes: DataFrame, out: str, as_of: dt.date | str = DEFAULT_AS_OF, lote: str = "0"
+) -> DataFrame:
+    """Log the batch's updates in ``out/log`` and write the updated budgets to ``out/presupuestos``."""
+    log = budget_update_log(budgets, changes, as_of)
+    replace_partition(log, f"{out}/log", {"dia": str(as_date(as_of)), "lote": lote})
+    return write_snapshot(update_budgets(budgets, changes), f"{out}/presupuestos")
+
+
 def write_apply_expenses(db: Tables, out: str, desde=None, hasta=None) -> DataFrame:
-    """Write the lowered budget snapshot to ``out/presupuestos`` and the log to ``out/log``.
+    """Add the batch's log rows to ``out/log`` and write the lowered budgets to ``out/presupuestos``.
 
-    Returns (id, monto) of the snapshot as written.
+    The log keeps one partition per batch, named by its bounds. Returns (id, monto) of the snapshot
+    as written.
     """
+    lote = re.sub(r"\W+", "-", f"{desde or 'inicio'}_{hasta or 'fin'}")
+    replace_partition(expense_update_log(db, desde, hasta), f"{out}/log", {"lote": lote})
     snapshot = write_snapshot(apply_expenses(db, desde, hasta), f"{out}/presupuestos")
-    write_snapshot(expense_update_log(db, desde, hasta), f"{out}/log")
     return snapshot.select("id", "monto")
 
 

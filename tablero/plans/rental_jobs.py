@@ -30,7 +30,7 @@ from tablero.operators.relational import first_per_key
 from tablero.plans.rentals import copies, film_categories, paid_rental_ids, payments, payments_per_rental, rentals
 from tablero.session import output_dir
 from tablero.sources.schemas import SCHEMAS
-from tablero.sources.sinks import replace_partitions, write_snapshot
+from tablero.sources.sinks import replace_partition, replace_partitions, write_snapshot
 from tablero.sources.tables import Tables
 
 HAS_DEBT = "El cliente tiene saldo pendiente y no puede realizar un nuevo alquiler."
@@ -322,9 +322,7 @@ def write_idle_film_alerts(db: Tables, out: str, as_of: dt.date | str = DEFAULT_
 
     A rerun for the same ``as_of`` replaces that day's alerts instead of adding a second copy.
     """
-    alerts = idle_film_alerts(db, as_of).withColumn("dia", F.to_date("fecha_alerta"))
-    written = replace_partitions(alerts, out, ["dia"])
-    return written.filter(F.col("dia") == F.lit(as_date(as_of))).select("id_pelicula", "mensaje", "fecha_alerta")
+    return replace_partition(idle_film_alerts(db, as_of), out, {"dia": str(as_date(as_of))})
 
 
 def write_refresh_category_counts(db: Tables, out: str) -> DataFrame:

@@ -218,12 +218,12 @@ def non_teachers(personas: DataFrame, profesores: DataFrame) -> DataFrame:
 def never_taken_subjects(
     departamentos: DataFrame, profesores: DataFrame, asignaturas: DataFrame, matriculas: DataFrame
 ) -> DataFrame:
-    """(department, subject) of subjects nobody ever enrolled in; unstaffed ones have a null department."""
+    """(department, subject) of subjects nobody ever enrolled in and whose teacher has a department."""
     untaken = asignaturas.join(
         matriculas.select(F.col("id_asignatura").alias("id")), "id", "left_anti"
     ).select("id", "asignatura", "id_profesor")
-    staffed = untaken.join(profesores.select("id_profesor", "id_departamento"), "id_profesor", "left")
-    return staffed.join(departamentos, staffed["id_departamento"] == departamentos["id"], "left").select(
+    staffed = untaken.join(profesores.select("id_profesor", "id_departamento"), "id_profesor")
+    return staffed.join(departamentos, staffed["id_departamento"] == departamentos["id"]).select(
         "departamento", staffed["id"].alias("id_asignatura"), "asignatura"
     )
 

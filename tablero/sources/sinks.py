@@ -8,6 +8,7 @@ written, which also cuts the lineage for whatever runs next.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,12 +34,38 @@ def read_back(spark: SparkSession, path: str, schema: StructType, columns: Seque
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as the complete table at ``path`` and return it as read back."""
+    """Write ``df`` as the complete table at ``path`` and return it as read back.
+
+    ``df`` may come from the table it replaces. Overwriting deletes the old files first, so the new
+    rows are then written beside the table before it is touched; should the job stop in between, that
+    copy holds the complete table.
+    """
+    spark, columns, schema = df.sparkSession, df.columns, df.schema
+    own, copy = path.split("://")[-1].rstrip("/") + "/", None
+    if any(own in file for file in df.inputFiles()):
+        copy = f"{path.rstrip('/')}.new-{uuid.uuid4().hex}"
+        df.write.parquet(copy)
+        df = read_back(spark, copy, schema, columns)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = _by_partition(df, partition_by).write.mode("overwrite").partitionBy(*partition_by)
     writer.parquet(path)
-    return read_back(df.sparkSession, path, df.schema, df.columns)
+    if copy:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(copy)
+        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+    return read_back(spark, path, schema, columns)
+
+
+def replace_partition(df: DataFrame, path: str, values: dict[str, str]) -> DataFrame:
+    """Make ``df`` the whole content of one partition of the table at ``path``; return what it holds.
+
+    ``values`` names the partition, for example a day and a batch. A rerun replaces its own rows, also
+    when it has none left to write, and every other partition stays.
+    """
+    folder = "/".join([path.rstrip("/"), *(f"{name}={value}" for name, value in values.items())])
+    rows = df.drop(*values)
+    rows.write.mode("overwrite").parquet(folder)
+    return read_back(df.sparkSession, folder, rows.schema)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:

@@ -1,11 +1,10 @@
 """Streaming rental jobs: continuous ingestion, per-employee counters and daily store counts.
 
-Rental deliveries land in arrival order, which is ``fecha_carga`` order, and a repeated delivery is
-an exact copy of the original, load time included. De-duplication therefore keys on
-(id_alquiler, load time) under a watermark on the load time: state for a rental is kept only until
-the watermark passes its load time, and a copy arriving in any later batch is still recognised.
-Rentals arrive up to 90 days after ``fecha_alquiler``; the daily store counts keep each day's state
-open for that long (plus a day of margin) so that every late row is counted before the day closes.
+A repeated delivery is an exact copy of the original and may land at any time, as may rentals that
+were loaded long ago. De-duplication therefore remembers every rental id it has seen, and only the
+id, in the disk-backed state store; no row is too old to be taken. Rentals arrive up to 90 days after
+``fecha_alquiler``; the daily store counts keep each day's state open for that long (plus a day of
+margin) so that every late row is counted before the day closes.
 """
 
 from __future__ import annotations
@@ -21,20 +20,14 @@ from tablero.sources.schemas import SCHEMAS
 from tablero.streaming.common import event_time, latest_state, read_stream, start_changelog
 
 RENTAL_COLUMNS = [f.name for f in SCHEMAS["alquiler"].fields]
-DEDUP_DELAY = "1 day"
 LATE_DELAY = "91 days"
 CLEAN = "alquiler"
 QUARANTINE = "cuarentena"
 
 
-def distinct_rental_stream(rentals: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop repeated deliveries across batches (copies share every column, load time included)."""
-    return (
-        rentals.withColumn("_carga", event_time("fecha_carga"))
-        .withWatermark("_carga", delay)
-        .dropDuplicates(["id_alquiler", "_carga", *RENTAL_COLUMNS[1:]])
-        .drop("_carga")
-    )
+def distinct_rental_stream(rentals: DataFrame) -> DataFrame:
+    """Drop repeated deliveries across batches, whatever the order in which files land."""
+    return rentals.dropDuplicates(["id_alquiler"])
 
 
 def _ingest_batch(sink: str):

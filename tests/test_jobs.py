@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablero.operators.guards import GuardRejected
-from tablero.plans import budgets, rental_jobs
+from tablero.plans import budgets, rental_changes, rental_jobs
 from tablero.sources import ingest
 from tablero.sources.schemas import SCHEMAS
 from tablero.sources.sinks import write_snapshot
@@ -102,3 +102,41 @@ def test_partitioned_snapshot_writes_few_files_per_partition(spark):
         folder = os.path.join(path, f"mes={month}")
         files = [f for f in os.listdir(folder) if f.endswith(".parquet")]
         assert len(files) == 1, files
+
+
+def test_a_table_can_be_purged_in_place(spark):
+    out = os.path.join(_scratch(), "auditoria")
+    audit = spark.createDataFrame([(1, dt.datetime(2024, 1, 1)), (2, dt.datetime(2025, 6, 1))], "id bigint, fecha timestamp_ntz")
+    stored = write_snapshot(audit, out)
+    assert [r["id"] for r in rental_changes.write_purge_audit(stored, out, "2025-07-01").collect()] == [2]
+    assert [r["id"] for r in spark.read.parquet(out).collect()] == [2]
+    assert os.listdir(os.path.dirname(out)) == ["auditoria"]
+
+
+def test_log_batches_of_one_day_all_stay_and_reruns_replace_their_own(spark):
+    out = os.path.join(_scratch(), "historial")
+    rate = lambda film, new: spark.createDataFrame([(film, D("1.00"), D(new))], "id_pelicula bigint, costo_anterior decimal(18,2), costo_nuevo decimal(18,2)")
+    films = lambda: sorted(r["id_pelicula"] for r in spark.read.parquet(out).collect())
+    rental_changes.write_rate_change_history(rate(1, "2.00"), out, "2025-07-01", "a")
+    rental_changes.write_rate_change_history(rate(2, "2.00"), out, "2025-07-01", "b")
+    rental_changes.write_rate_change_history(rate(2, "2.00"), out, "2025-07-01", "b")
+    assert films() == [1, 2]
+    rental_changes.write_rate_change_history(rate(2, "1.00"), out, "2025-07-01", "b")  # nothing changed after all
+    assert films() == [1]
+
+
+def test_expense_batches_keep_each_others_log(spark):
+    out = os.path.join(_scratch(), "gastos")
+    budget = spark.createDataFrame([(1, "a", D("10.00"), dt.date(2025, 1, 1), "ABIERTO")], SCHEMAS["presupuestos"])
+    days = [(1, 1, D("2.00"), dt.datetime(2025, 1, 1), None), (2, 1, D("3.00"), dt.datetime(2025, 1, 2), None)]
+    gastos = spark.createDataFrame(days, SCHEMAS["gastos"])
+    budgets.write_apply_expenses(Tables.of(spark, presupuestos=budget, gastos=gastos), out, "2025-01-01", "2025-01-02")
+    lowered = spark.read.schema(SCHEMAS["presupuestos"]).parquet(os.path.join(out, "presupuestos"))
+    after = budgets.write_apply_expenses(Tables.of(spark, presupuestos=lowered, gastos=gastos), out, "2025-01-02", "2025-01-03")
+    assert [r["monto"] for r in after.collect()] == [D("5.00")]
+    assert spark.read.parquet(os.path.join(out, "log")).count() == 2
+
+
+def test_percentages_of_the_largest_amounts(spark):
+    rows = spark.createDataFrame([(D("5000000000000.00"), D("1000000000000.00")), (D("1.00"), D("3.00"))], "a decimal(18,2), b decimal(18,2)")
+    assert [r[0] for r in rows.select(budgets.percent_of(F.col("a"), F.col("b"))).collect()] == [D("500.00"), D("33.33")]

@@ -43,6 +43,13 @@ def test_dense_ids_follow_order_even_with_a_hot_leading_value(spark):
     assert [r["orig"] for r in out] == [100 + i for i in range(5)] + list(range(50))
 
 
+def test_dense_ids_over_many_partitions_are_complete(spark):
+    n = 3_000_000
+    df = spark.range(n, numPartitions=8).select((F.xxhash64("id") % 1000).alias("a"), "id")
+    out = assign_dense_ids(df, ["a", "id"], 0, "n")
+    assert tuple(out.agg(F.count("*"), F.count_distinct("n"), F.min("n"), F.max("n")).first()) == (n, n, 1, n)
+
+
 def test_top_k_breaks_ties_by_key(spark):
     df = spark.createDataFrame([(3, 5), (1, 5), (2, 7)], "id bigint, n bigint")
     assert [r["id"] for r in top_k(df, [F.col("n").desc(), F.col("id")], 2).collect()] == [2, 1]

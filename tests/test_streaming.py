@@ -154,3 +154,23 @@ def test_rental_ingest_stream_with_spread_keys_matches_batch_without_broadcasts(
     quarantined = sorted(r["id_alquiler"] for r in rental_streams.read_quarantined_rentals(spark, sink).collect())
     assert quarantined == sorted(r["id_alquiler"] for r in bad.collect())
     assert quarantined
+
+
+def test_rentals_loaded_long_ago_are_ingested_and_counted(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = os.path.join(base, "landing")
+    cliente = spark.createDataFrame([(1,)], "id_cliente bigint")
+    inventario = spark.createDataFrame([(1, 1, 7)], SCHEMAS["inventario"])
+    empleado = spark.createDataFrame([(1, "A", "B", 1, 0)], SCHEMAS["empleado"])
+    for number, day in ((1, 10), (2, 5), (3, 11), (2, 5)):  # load days out of order, then a repeated delivery
+        _land(spark, [_rental(number, 1, day)], SCHEMAS["alquiler"], source)
+        rental_streams.start_rental_ingest(
+            spark, source, cliente, inventario, os.path.join(base, "sink"), os.path.join(base, "checkpoint")
+        ).awaitTermination()
+        rental_streams.start_staff_counters(
+            spark, source, os.path.join(base, "counts"), os.path.join(base, "counts-checkpoint")
+        ).awaitTermination()
+    kept = rental_streams.read_ingested_rentals(spark, os.path.join(base, "sink"))
+    assert sorted(r["id_alquiler"] for r in kept.collect()) == [1, 2, 3]
+    counts = rental_streams.staff_counters(spark, empleado, os.path.join(base, "counts"))
+    assert [tuple(r) for r in counts.collect()] == [(1, 3)]
