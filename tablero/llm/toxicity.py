@@ -43,6 +43,9 @@ _BLOCK = 1 << 20
 _READ, _SKIP, _HALVE = -0.5, -20.0, -2.0
 _CACHE = 1_000_000
 
+# Letters in the beginnings of words that can be markers.
+SHORTEST, LONGEST = 3, 12
+
 # How many times likelier a marker is in toxic documents than in clean ones, if any clean one has it.
 LIFT = 200
 
@@ -143,9 +146,14 @@ def suspicious(word: str) -> bool:
     return sum(map(str.isalpha, word)) * 3 >= len(word)
 
 
-def features(word: str, shortest: int = 3, longest: int = 12) -> list[str]:
+def features(word: str) -> list[str]:
     """The word's beginnings, and the whole word marked by a final blank."""
-    return [word[:n] for n in range(shortest, min(longest, len(word)) + 1)] + [word + " "]
+    return [word[:n] for n in range(SHORTEST, min(LONGEST, len(word)) + 1)] + [word + " "]
+
+
+def _features_of(words: list[str], size: int) -> set[str]:
+    """The beginnings of ``size`` letters among ``words``, or for 0 the marked whole words."""
+    return {w[:size] for w in words if len(w) >= size} if size else {w + " " for w in words}
 
 
 def without_copies(docs: list[list[str]], sketch: int = 8) -> list[list[str]]:
@@ -174,19 +182,22 @@ def learn_markers(toxic: list[list[str]], clean: list[list[str]], share: float,
     words that merely accompany an insult in them would look like markers too.
     """
     toxic, clean = without_copies(toxic), without_copies(clean)
-    found: dict[str, set[int]] = defaultdict(set)
-    for i, words in enumerate(toxic):
-        for f in {f for w in words for f in features(w)}:
-            found[f].add(i)
-    tested = len(found)
-    found = {f: docs for f, docs in found.items() if len(docs) >= support}
-    seen = Counter(f for words in clean for f in {f for w in words for f in features(w) if f in found})
-    luck = math.log(len(toxic) / (len(toxic) + len(clean) + 1))
-    chance = {}
-    for f, docs in found.items():
-        lift = len(docs) / len(toxic) * (len(clean) + 1) / (seen[f] + 0.5)
-        if not seen[f] or lift >= LIFT:
-            chance[f] = share * lift / (share * lift + 1 - share)
+    luck = math.log(len(toxic) / (len(toxic) + len(clean) + 1)) if toxic else 0.0
+    found: dict[str, set[int]] = {}
+    chance, tested = {}, 1
+    for size in [*range(SHORTEST, LONGEST + 1), 0]:  # one length at a time keeps few strings in memory
+        count = Counter(f for words in toxic for f in _features_of(words, size))
+        tested += len(count)
+        count = {f: n for f, n in count.items() if n >= support}
+        seen = Counter(f for words in clean for f in _features_of(words, size) if f in count)
+        for f, n in count.items():
+            lift = n / len(toxic) * (len(clean) + 1) / (seen[f] + 0.5)
+            if not seen[f] or lift >= LIFT:
+                chance[f], found[f] = share * lift / (share * lift + 1 - share), set()
+        for i, words in enumerate(toxic):
+            for f in _features_of(words, size):
+                if f in found:
+                    found[f].add(i)
     markers, explained = {}, set()
     related = lambda f: any(f.startswith(m) or m.startswith(f.rstrip()) for m in markers)
     order = sorted(chance, key=lambda f: (-len(found[f]), f.endswith(" "), -len(f), f))
@@ -242,7 +253,7 @@ class Scorer:
         return 1.0 - math.prod(1.0 - self.markers[m] for m in sorted(hits))
 
 
-def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic", sample: int = 3000) -> Scorer:
+def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic", sample: int = 2000) -> Scorer:
     """A scorer for ``docs``, from the corpus and ``labels`` (id, 0 or 1; null labels are passed over).
 
     The letter model counts all documents. Markers are learned from at most ``sample`` labelled
