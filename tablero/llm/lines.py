@@ -12,8 +12,12 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def line_key(line: Column) -> Column:
-    """The line without blanks at both ends, A-Z lower-cased."""
-    return F.translate(F.btrim(line, F.lit(_BLANKS)), _UPPER, _LOWER)
+    """The line without blanks at both ends, A-Z lower-cased.
+
+    For lines of ASCII alone ``lower`` does the same as ``translate``, several times faster.
+    """
+    bare = F.btrim(line, F.lit(_BLANKS))
+    return F.when(F.octet_length(bare) == F.length(bare), F.lower(bare)).otherwise(F.translate(bare, _UPPER, _LOWER))
 
 
 def _digest(key: Column) -> Column:
