@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tablero.functions.dates import DEFAULT_AS_OF, add_months, as_date, date_lit, in_range, ts_lit
 from tablero.functions.numeric import MONEY_TYPE, money, zero_if_null
 from tablero.functions.text import money_text
-from tablero.operators.changes import delete_where
+from tablero.operators.changes import delete_where, update_from, update_where
 from tablero.operators.guards import ensure_accepted, label, split
 from tablero.operators.relational import assign_dense_ids, latest_per_key
 from tablero.session import output_dir
@@ -176,9 +176,7 @@ SELECT '2025-07' AS mes,
 def close_old_budgets(db: Tables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Every budget; status 'CERRADO' when its date is strictly before ``as_of`` minus a year."""
     cutoff = date_lit(add_months(as_of, -12))
-    return db.presupuestos.withColumn(
-        "estado", F.when(F.col("fecha") < cutoff, F.lit(CLOSED)).otherwise(F.col("estado"))
-    ).select(*BUDGET_COLUMNS)
+    return update_where(db.presupuestos, F.col("fecha") < cutoff, {"estado": CLOSED}).select(*BUDGET_COLUMNS)
 
 
 CLOSE_OLD_BUDGETS_SQL = """
@@ -279,18 +277,9 @@ def insert_budgets(existing: DataFrame, new_rows: DataFrame) -> tuple[DataFrame,
 
 def update_budgets(budgets: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply (id, seq, nombre, monto) changes: the highest seq per id wins; unknown ids do nothing."""
-    latest = latest_per_key(changes, "id", "seq", ["nombre", "monto"]).select(
-        "id", F.col("nombre").alias("_nombre"), F.col("monto").alias("_monto"), F.lit(True).alias("_hit")
-    )
-    joined = budgets.join(latest, "id", "left")
-    hit = F.coalesce(F.col("_hit"), F.lit(False))
-    return joined.select(
-        "id",
-        F.when(hit, F.col("_nombre")).otherwise(F.col("nombre")).alias("nombre"),
-        money(F.when(hit, F.col("_monto")).otherwise(F.col("monto"))).alias("monto"),
-        "fecha",
-        "estado",
-    )
+    latest = latest_per_key(changes, "id", "seq", ["nombre", "monto"])
+    updated = update_from(budgets, latest, "id", {"nombre": "nombre", "monto": "monto"})
+    return updated.withColumn("monto", money("monto")).select(*BUDGET_COLUMNS)
 
 
 def budget_update_log(budgets: DataFrame, changes: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:

@@ -26,8 +26,8 @@ from tablero.functions.dates import (
 )
 from tablero.functions.numeric import zero_if_null
 from tablero.operators.guards import ensure_accepted, label, split
-from tablero.operators.relational import first_per_key
-from tablero.plans.rentals import copies, film_categories, paid_rental_ids, payments, payments_per_rental, rentals
+from tablero.operators.relational import distinct_by_key, first_per_key
+from tablero.plans.rentals import copies, film_categories, paid_rental_ids, payments_per_rental, rentals
 from tablero.session import output_dir
 from tablero.sources.schemas import SCHEMAS
 from tablero.sources.sinks import replace_partition, replace_partitions, write_snapshot
@@ -43,14 +43,13 @@ def monthly_rental_report(
     """One row for the month before ``as_of``: mes, anio, rental count and payment revenue.
 
     Rentals are counted after joining their payments, so a rental paid twice counts twice and an
-    unpaid one once; ``distinct_rentals=True`` counts each rental once. Payments
-    are narrowed to the month's rentals before they are aggregated. An empty month still gives a row.
+    unpaid one once; ``distinct_rentals=True`` counts each rental once. Payments are narrowed to the
+    month's rentals before they are de-duplicated. An empty month still gives a row.
     """
     month = add_months(as_of, -1)
     month_rentals = rentals(db, where=in_month("fecha_alquiler", month.year, month.month)).select("id_alquiler")
     paid = (
-        payments(db, "id_alquiler", "total")
-        .join(month_rentals, "id_alquiler", "left_semi")
+        distinct_by_key(db.pago.join(month_rentals, "id_alquiler", "left_semi"), "id_pago", "id_alquiler", "total")
         .groupBy("id_alquiler")
         .agg(F.count(F.lit(1)).alias("n_pagos"), F.sum("total").alias("pagado"))
     )

@@ -1,11 +1,11 @@
 """Batch ingestion of raw rental and payment deliveries into clean, month-partitioned tables.
 
 Raw files are read with the declared schema. Rows delivered twice are exact copies, so a full-row
-distinct keeps one of each; it shuffles whole rows only for the keys that repeat. Every distinct row
-is either written to the clean table or to a quarantine table with its reasons, never both.
+distinct keeps one of each. Every distinct row is judged once and written in one pass, either to the
+clean partitions or, with its reasons, to the quarantine partitions, never both.
 Membership checks find the few unknown key values first (distinct child keys anti-joined with the
 parent keys) and only then flag the rows holding them, so the raw rows never meet a large dimension
-table keyed by a skewed column. The clean table is written whole with ``overwrite``, so a rerun, or
+table keyed by a skewed column. The table is written whole with ``overwrite``, so a rerun, or
 a restart after a stop, leaves the same table behind.
 """
 
@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablero.functions.dates import first_of_month
-from tablero.operators.relational import distinct_rows
 from tablero.session import output_dir
 from tablero.sources.schemas import SCHEMAS
 from tablero.sources.sinks import write_snapshot
@@ -27,6 +26,9 @@ RETURN_BEFORE_RENTAL = "devolucion anterior al alquiler"
 UNKNOWN_RENTAL = "alquiler desconocido"
 NO_AMOUNT = "pago sin monto"
 
+# The partitions that good and bad rows go to.
+CLEAN, QUARANTINE = "limpio", "cuarentena"
+
 
 def read_raw(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a raw delivery with the declared schema of ``table``."""
@@ -55,12 +57,15 @@ def _reasons(*checks: tuple[Column, str]) -> Column:
     return F.concat_ws("; ", *[F.when(cond, F.lit(text)) for cond, text in checks])
 
 
-def split_valid(rows: DataFrame, checks: list[tuple[Column, str]], columns: list[str]) -> tuple[DataFrame, DataFrame]:
-    """(good rows, quarantined rows with ``motivo``) by the given (condition, reason) checks."""
-    with_reason = rows.withColumn("motivo", _reasons(*checks))
-    good = with_reason.filter(F.col("motivo") == "").select(*columns)
-    bad = with_reason.filter(F.col("motivo") != "").select(*columns, "motivo")
-    return good, bad
+def judged(rows: DataFrame, checks: list[tuple[Column, str]], columns: list[str], day: str) -> DataFrame:
+    """``columns``, ``motivo`` (why a row is bad, null for a good one) and ``mes``, the month of ``day``."""
+    reason = _reasons(*checks)
+    return rows.select(*columns, F.when(reason != "", reason).alias("motivo"), first_of_month(day).alias("mes"))
+
+
+def split_valid(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(good rows with ``mes``, bad rows with ``motivo``) of judged rows."""
+    return rows.filter(F.col("motivo").isNull()).drop("motivo"), rows.filter(F.col("motivo").isNotNull()).drop("mes")
 
 
 def flag_missing(
@@ -110,48 +115,46 @@ def _rental_checks() -> list[tuple[Column, str]]:
     ]
 
 
-def clean_rentals(
-    raw: DataFrame, cliente: DataFrame, inventario: DataFrame, distinct: bool = True
-) -> tuple[DataFrame, DataFrame]:
-    """(clean rentals with ``mes``, quarantined rentals with ``motivo``).
+def judge_rentals(raw: DataFrame, cliente: DataFrame, inventario: DataFrame) -> DataFrame:
+    """The distinct raw rentals with ``motivo`` and ``mes`` (see ``judged``).
 
-    ``distinct=False`` skips the full-row de-duplication for rows that are already distinct.
+    Copies of a row collapse before the one shuffle that the de-duplication needs.
     """
     columns = [f.name for f in SCHEMAS["alquiler"].fields]
-    rows = raw.select(*columns)
-    if distinct:
-        rows = distinct_rows(rows, "id_alquiler")
+    rows = raw.select(*columns).distinct()
     rows = flag_unknown(rows, "id_cliente", cliente, "id_cliente", "_no_customer", keys=raw)
     rows = flag_unknown(rows, "id_inventario", inventario, "id_inventario", "_no_copy", keys=raw)
-    good, bad = split_valid(rows, _rental_checks(), columns)
-    return good.withColumn("mes", first_of_month("fecha_alquiler")), bad
+    return judged(rows, _rental_checks(), columns, "fecha_alquiler")
 
 
-def clean_payments(raw: DataFrame, alquiler: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean payments with ``mes``, quarantined payments with ``motivo``)."""
+def judge_payments(raw: DataFrame, alquiler: DataFrame) -> DataFrame:
+    """The distinct raw payments with ``motivo`` and ``mes`` (see ``judged``)."""
     columns = [f.name for f in SCHEMAS["pago"].fields]
-    rows = distinct_rows(raw.select(*columns), "id_pago")
-    rows = flag_unknown(rows, "id_alquiler", alquiler, "id_alquiler", "_no_rental", keys=raw)
-    rows = rows.withColumn("_no_rental", F.col("_no_rental") | F.col("id_alquiler").isNull())
-    checks = [(F.col("_no_rental"), UNKNOWN_RENTAL), (F.col("total").isNull(), NO_AMOUNT)]
-    good, bad = split_valid(rows, checks, columns)
-    return good.withColumn("mes", first_of_month("fecha_pago")), bad
+    rows = flag_unknown(raw.select(*columns).distinct(), "id_alquiler", alquiler, "id_alquiler", "_no_rental", keys=raw)
+    no_rental = F.col("_no_rental") | F.col("id_alquiler").isNull()
+    return judged(rows, [(no_rental, UNKNOWN_RENTAL), (F.col("total").isNull(), NO_AMOUNT)], columns, "fecha_pago")
+
+
+def write_judged(rows: DataFrame, out: str) -> DataFrame:
+    """Write good and bad rows in one pass and return the good ones as written.
+
+    The table at ``out`` is partitioned by ``destino`` (``limpio`` or ``cuarentena``) and month.
+    """
+    target = F.when(F.col("motivo").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
+    written = write_snapshot(rows.withColumn("destino", target), out, ["destino", "mes"])
+    return split_valid(written.filter(F.col("destino") == CLEAN).drop("destino"))[0]
 
 
 def ingest_rentals(
     spark: SparkSession, raw_path: str, cliente: DataFrame, inventario: DataFrame, out: str
 ) -> DataFrame:
-    """Load the raw rentals at ``raw_path`` into ``out/alquiler`` (by month) and ``out/cuarentena``."""
-    good, bad = clean_rentals(read_raw(spark, raw_path, "alquiler"), cliente, inventario)
-    write_snapshot(bad, f"{out}/cuarentena")
-    return write_snapshot(good, f"{out}/alquiler", ["mes"])
+    """Load the raw rentals at ``raw_path`` into the table at ``out`` (see ``write_judged``)."""
+    return write_judged(judge_rentals(read_raw(spark, raw_path, "alquiler"), cliente, inventario), out)
 
 
 def ingest_payments(spark: SparkSession, raw_path: str, alquiler: DataFrame, out: str) -> DataFrame:
-    """Load the raw payments at ``raw_path`` into ``out/pago`` (by month) and ``out/cuarentena``."""
-    good, bad = clean_payments(read_raw(spark, raw_path, "pago"), alquiler)
-    write_snapshot(bad, f"{out}/cuarentena")
-    return write_snapshot(good, f"{out}/pago", ["mes"])
+    """Load the raw payments at ``raw_path`` into the table at ``out`` (see ``write_judged``)."""
+    return write_judged(judge_payments(read_raw(spark, raw_path, "pago"), alquiler), out)
 
 
 INGEST_RENTALS_SQL = """

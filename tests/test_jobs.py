@@ -52,7 +52,7 @@ def test_ingest_splits_every_distinct_row_once_and_reruns_give_the_same_table(sp
     again = sorted(tuple(r) for r in ingest.ingest_rentals(spark, raw, _customers(spark), inventario, out).collect())
     assert first == again
     assert [r[0] for r in first] == [1, 5]
-    quarantined = spark.read.parquet(os.path.join(out, "cuarentena"))
+    quarantined = spark.read.parquet(os.path.join(out, "destino=cuarentena"))
     assert sorted(r["id_alquiler"] for r in quarantined.collect()) == [2, 3, 4]
     reasons = {r["id_alquiler"]: r["motivo"] for r in quarantined.collect()}
     assert reasons[2] == ingest.UNKNOWN_CUSTOMER and reasons[3] == ingest.UNKNOWN_COPY

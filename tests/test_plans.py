@@ -2,12 +2,13 @@
 cartesian product."""
 
 import os
+import re
 
 import pytest
 
 from tablero.operators.quality import repeated_keys
 from tablero.plans import budgets, rental_jobs, rentals
-from tablero.sources.ingest import clean_rentals, read_raw
+from tablero.sources.ingest import judge_rentals, read_raw
 from tablero.sources.tables import Tables
 
 REPORTS = [
@@ -65,12 +66,20 @@ def test_key_check_shuffles_whole_rows_only_for_repeated_keys(spark, data_root):
     assert "Exchange hashpartitioning(id_alquiler#" in plan
 
 
-
-def test_ingestion_shuffles_whole_rows_only_for_repeated_keys(spark, data_root):
+def test_ingestion_shuffles_whole_rows_once_to_find_copies(spark, data_root):
     path = os.path.join(data_root, "sf0.001")
     db = Tables.at(spark, path)
-    good, _ = clean_rentals(read_raw(spark, os.path.join(path, "alquiler.parquet"), "alquiler"), db.cliente, db.inventario)
-    assert _whole_row_shuffles_sit_above_semi_joins(_plan(good), "fecha_carga") > 0
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(judge_rentals(read_raw(spark, os.path.join(path, "alquiler.parquet"), "alquiler"), db.cliente, db.inventario))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Besides the scan of whole rows, each key check reads its own column alone.
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
+    assert sum("fecha_carga" in columns for columns in scans) == 1
+    by_row = [line for line in plan.splitlines() if re.search(r"Exchange hashpartitioning\(.*fecha_carga", line)]
+    assert len(by_row) == 1 and "LeftSemi" not in plan
 
 
 def test_open_rental_filters_reach_the_scan(spark, data_root):

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
 from tablero.plans import rental_changes, rental_jobs
-from tablero.sources.ingest import clean_rentals
+from tablero.sources.ingest import judge_rentals, split_valid
 from tablero.sources.schemas import SCHEMAS
 from tablero.sources.tables import Tables
 from tablero.streaming import budgets as budget_streams
@@ -122,7 +122,7 @@ def test_rental_ingest_stream_matches_batch_ingest_across_batches_and_restarts(s
     _land(spark, second, SCHEMAS["alquiler"], source)
     rental_streams.start_rental_ingest(spark, source, cliente, inventario, sink, checkpoint).awaitTermination()
     streamed = sorted(tuple(r) for r in rental_streams.read_ingested_rentals(spark, sink).collect())
-    good, _ = clean_rentals(spark.createDataFrame(first + second, SCHEMAS["alquiler"]), cliente, inventario)
+    good, _ = split_valid(judge_rentals(spark.createDataFrame(first + second, SCHEMAS["alquiler"]), cliente, inventario))
     assert streamed == sorted(tuple(r) for r in good.collect())
     assert [r[0] for r in streamed] == [1, 3]
     assert [r["id_alquiler"] for r in rental_streams.read_quarantined_rentals(spark, sink).collect()] == [2]
@@ -149,7 +149,7 @@ def test_rental_ingest_stream_with_spread_keys_matches_batch_without_broadcasts(
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     streamed = sorted(tuple(r) for r in rental_streams.read_ingested_rentals(spark, sink).collect())
-    good, bad = clean_rentals(spark.createDataFrame(first + second, SCHEMAS["alquiler"]), cliente, inventario)
+    good, bad = split_valid(judge_rentals(spark.createDataFrame(first + second, SCHEMAS["alquiler"]), cliente, inventario))
     assert streamed == sorted(tuple(r) for r in good.collect())
     quarantined = sorted(r["id_alquiler"] for r in rental_streams.read_quarantined_rentals(spark, sink).collect())
     assert quarantined == sorted(r["id_alquiler"] for r in bad.collect())
