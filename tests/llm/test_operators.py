@@ -87,6 +87,20 @@ def test_repeated_passages_stay_in_the_first_document_only(docs, empty):
     assert passages.drop_repeated_passages(empty).count() == 0
 
 
+def test_short_passages_are_found_at_any_offset_up_to_their_edges(spark):
+    # Made-up words; every document has its own around a passage of 51 words, or of 80 bytes.
+    own = lambda seed, n: " ".join(hashlib.md5(f"{seed} {i}".encode()).hexdigest()[: 3 + (seed + i) % 6] for i in range(n))
+    rows, left = [], {}
+    for k in range(150):
+        passage = own(1000 + k, 51) if k % 2 else own(1000 + k, 40)[:80].replace(" ", "x", k % 3)
+        before, after = own(2000 + k, k % 37), own(3000 + k, 20)
+        rows += [(k, f"{own(4000 + k, k % 23)} {passage} {own(5000 + k, 9)}"), (500 + k, f"{before} {passage} {after}")]
+        left[500 + k] = f"{before} {after}".split()
+    out = {r["doc_id"]: r["text"] for r in passages.drop_repeated_passages(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert {i: out[i].split() for i in left} == left
+    assert all(out[i] == text for i, text in rows if i < 500)
+
+
 def _base_spans(text):
     luhn = lambda d: sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
     digits = lambda s: re.sub("[^0-9]", "", s)
