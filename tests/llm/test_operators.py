@@ -133,6 +133,21 @@ def test_personal_data_has_all_exact_formats_and_what_runs_together(spark, empty
     assert spans.select(personal_data.redact(F.col("t"), F.col("s"))).first()[0] == "to [email] or [ip]"
 
 
+def test_personal_data_in_other_formats_is_found(spark):
+    # Made-up numbers and addresses. Most phone numbers lack the plus sign of the exact format.
+    usual = [f"tel (212) 555-0{100 + i} or +1 (212) 555-0{100 + i}, card 4539578763621486, a{i}@b.example.com, ids {i}1234567890123 1.2.3.{i}" for i in range(1, 120)]
+    asked = {
+        "call +1 (314) 555-6532 4539 5787 6362 1486 now": [(2, 23, 42), (3, 5, 22)],
+        "reach us at (314) 555-6532 today": [(3, 12, 26)],
+        "paid with 378282246310005 then": [(2, 10, 25)],
+        "write to jane (at) example (dot) com soon": [(0, 9, 36)],
+        "look @ this. Then 4539 5787 6362 1487 fails": [],
+    }
+    rows = list(enumerate([*usual, *asked]))
+    out = {r["doc_id"]: r["spans"] for r in personal_data.spans_by_document(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert {t: [tuple(s) for s in out[i]] for i, t in rows if t in asked} == asked
+
+
 def test_quality_counts_match_brute_force(docs, empty):
     for r in quality.score_quality(docs).collect():
         text = next(t or "" for i, t, *_ in ROWS if i == r["doc_id"])
