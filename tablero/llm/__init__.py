@@ -2,8 +2,9 @@
 
 Each module holds one operator over a table of documents (an id, a text and any further columns):
 ``winnowing``, ``toxicity``, ``personal_data``, ``passages``, ``quality``, ``mixing``, ``lines``,
-``pieces``, ``sharding`` and ``simhash``. Unless a docstring says otherwise, a null text counts as an
-empty one, and the columns an operator adds replace input columns of the same name.
+``pieces``, ``sharding``, ``simhash``, ``filter_audit`` and ``token_counts``. ``conversations`` repairs
+tables of chat turns. Unless a docstring says otherwise, a null text counts as an empty one, and the
+columns an operator adds replace input columns of the same name.
 """
 
 import sys

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tablero.llm import lines, mixing, passages, personal_data, pieces, quality, sharding, simhash, toxicity
-from tablero.llm.common import stored
+from tablero.llm import (
+    filter_audit, lines, mixing, passages, personal_data, pieces, quality, sharding, simhash, token_counts, toxicity,
+)
+from tablero.llm.common import stored, text_of
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -92,3 +96,41 @@ def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest id among its near duplicates."""
     linked = simhash.near_duplicates(_read(spark, folder, "documents"))
     return linked.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+_MEASURES = ["words", "distinct", "capitals", "chars", "signs"]
+
+
+@F.arrow_udf(StructType([StructField(name, IntegerType()) for name in _MEASURES]))
+def _measures(texts: pa.Array) -> pa.Array:
+    """Words (also distinct ones), characters A-Z, all characters and signs of markup, for UTF-8 texts."""
+    capitals, signs, later = bytes(range(65, 91)), b"#$%&*|", bytes(range(128, 192))
+    rows = []
+    for value in texts:
+        text = value.as_py()
+        words = text.split()  # bytes are split at exactly the blank and tab to return
+        rest = [len(text.translate(None, drop)) for drop in (capitals, later, signs)]
+        rows.append((len(words), len(set(words)), len(text) - rest[0], rest[1], len(text) - rest[2]))
+    columns = zip(*rows) if rows else [()] * len(_MEASURES)
+    return pa.StructArray.from_arrays([pa.array(c, pa.int32()) for c in columns], _MEASURES)
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters (short, repetitive, shouting, marked-up, copied texts) remove per source, in every order."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text", "source", _measures(text_of("text").cast("binary")).alias("m"))
+    filters = {
+        "A": F.col("m.words") < 50,
+        "B": 100 * F.col("m.distinct") < 65 * F.col("m.words"),
+        "C": 100 * F.col("m.capitals") > 5 * F.col("m.chars"),
+        "D": F.col("m.signs") > 0,
+    }
+    outcomes = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    labels = _read(spark, folder, "labels").select("doc_id", "quality", "toxic")
+    return filter_audit.audit_filters(docs, filters, "E", F.col("source"), outcomes, labels=labels)
+
+
+def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens per document, and whether they exceed a context of 1,024."""
+    counted = token_counts.count_tokens(_read(spark, folder, "documents").select("doc_id", "text"))
+    n_bytes = F.octet_length(text_of("text")).cast("bigint")
+    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
