@@ -27,7 +27,8 @@ MODEL = "piece_bpe_32k.model"
 _SPACE = "▁"  # how pieces spell a blank
 _WORDS = re.compile(f"{_SPACE}*[^{_SPACE}\n]+|{_SPACE}+|\n")
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
-_CACHE = 500_000
+_CACHE = 300_000  # words that a task remembers, none longer than _LONG characters
+_JOINS = 500_000  # pairs of pieces that a task remembers
 _BLOCK = 1 << 20  # characters of text whose words are looked up together
 _LONG = 40  # longer words are encoded on their own
 _BASE, _SEED = np.uint64(0x9E3779B97F4A7C15), np.uint64(0x51ED270B)
@@ -168,6 +169,8 @@ class PieceTable:
         edges = np.concatenate(edges, axis=1)
         edges = edges[:, np.argsort(edges[0], kind="stable")]
         last, back = np.full(len(codes) + 1, -1), np.full(len(codes) + 1, -1)
+        if len(self.joins) >= _JOINS:
+            self.joins.clear()
         joins, count = self.joins, len(self.pieces)
         bounds = np.searchsorted(edges[0], np.arange(sizes.max() + 1))
         for a, b in zip(bounds, bounds[1:]):
@@ -241,7 +244,7 @@ def decode(docs: DataFrame, table: PieceTable, pieces: str = "pieces", name: str
 
     @F.arrow_udf("string")
     def texts(arrays: pa.Array) -> pa.Array:
-        values, offsets = arrays.values.to_pylist(), arrays.offsets.to_pylist()
-        return pa.array([table.decode(values[a:b]) for a, b in zip(offsets, offsets[1:])], pa.string())
+        values, offsets = arrays.values.to_numpy(), arrays.offsets.to_pylist()
+        return pa.array([table.decode(values[a:b].tolist()) for a, b in zip(offsets, offsets[1:])], pa.string())
 
     return docs.withColumn(name, texts(F.coalesce(F.col(pieces), F.array().cast("array<int>"))))
