@@ -25,7 +25,7 @@ from tablero.operators.guards import ensure_accepted, label, split
 from tablero.operators.relational import assign_dense_ids, latest_per_key
 from tablero.session import output_dir
 from tablero.sources.schemas import SCHEMAS
-from tablero.sources.sinks import read_back, replace_partition, replace_partitions, write_snapshot
+from tablero.sources.sinks import replace_partition, replace_partitions, write_snapshot
 from tablero.sources.tables import Tables
 
 BUDGET_COLUMNS = [f.name for f in SCHEMAS["presupuestos"].fields]
@@ -380,12 +380,8 @@ def write_budget_insert_guard(rows: DataFrame, out: str, strict: bool = False) -
     if strict:
         ensure_accepted(labelled)
     accepted, rejected = split(labelled)
-    write_snapshot(accepted.drop("aceptado", "sqlstate", "motivo"), f"{out}/accepted")
-    write_snapshot(rejected, f"{out}/rejected")
-    written = read_back(
-        rows.sparkSession, f"{out}/rejected", rejected.schema
-    ).select("id", "aceptado", "sqlstate", "motivo")
-    kept = read_back(rows.sparkSession, f"{out}/accepted", accepted.drop("aceptado", "sqlstate", "motivo").schema)
+    kept = write_snapshot(accepted.drop("aceptado", "sqlstate", "motivo"), f"{out}/accepted")
+    written = write_snapshot(rejected, f"{out}/rejected").select("id", "aceptado", "sqlstate", "motivo")
     return kept.select(
         "id",
         F.lit(True).alias("aceptado"),

@@ -13,7 +13,7 @@ from tablero.operators.guards import GuardRejected
 from tablero.plans import budgets, rental_changes, rental_jobs
 from tablero.sources import ingest
 from tablero.sources.schemas import SCHEMAS
-from tablero.sources.sinks import write_snapshot
+from tablero.sources.sinks import add_columns, create_table, read_snapshot, snapshot_path, write_snapshot
 from tablero.sources.tables import Tables
 
 D = Decimal
@@ -52,7 +52,7 @@ def test_ingest_splits_every_distinct_row_once_and_reruns_give_the_same_table(sp
     again = sorted(tuple(r) for r in ingest.ingest_rentals(spark, raw, _customers(spark), inventario, out).collect())
     assert first == again
     assert [r[0] for r in first] == [1, 5]
-    quarantined = spark.read.parquet(os.path.join(out, "destino=cuarentena"))
+    quarantined = read_snapshot(spark, out).filter("destino = 'cuarentena'")
     assert sorted(r["id_alquiler"] for r in quarantined.collect()) == [2, 3, 4]
     reasons = {r["id_alquiler"]: r["motivo"] for r in quarantined.collect()}
     assert reasons[2] == ingest.UNKNOWN_CUSTOMER and reasons[3] == ingest.UNKNOWN_COPY
@@ -99,18 +99,53 @@ def test_partitioned_snapshot_writes_few_files_per_partition(spark):
     back = write_snapshot(df, path, ["mes"])
     assert back.count() == 4000
     for month in range(3):
-        folder = os.path.join(path, f"mes={month}")
+        folder = os.path.join(snapshot_path(spark, path), f"mes={month}")
         files = [f for f in os.listdir(folder) if f.endswith(".parquet")]
         assert len(files) == 1, files
 
 
-def test_a_table_can_be_purged_in_place(spark):
-    out = os.path.join(_scratch(), "auditoria")
+@pytest.mark.parametrize("name", ["auditoria", "mi tabla", "100% ñ+#=x"])
+def test_a_table_can_be_purged_in_place(spark, name):
+    out = os.path.join(_scratch(), name)
     audit = spark.createDataFrame([(1, dt.datetime(2024, 1, 1)), (2, dt.datetime(2025, 6, 1))], "id bigint, fecha timestamp_ntz")
     stored = write_snapshot(audit, out)
     assert [r["id"] for r in rental_changes.write_purge_audit(stored, out, "2025-07-01").collect()] == [2]
-    assert [r["id"] for r in spark.read.parquet(out).collect()] == [2]
-    assert os.listdir(os.path.dirname(out)) == ["auditoria"]
+    assert [r["id"] for r in read_snapshot(spark, out).collect()] == [2]
+    assert sorted(r["id"] for r in stored.collect()) == [1, 2]  # what was returned before is still there
+
+
+def test_a_rewrite_that_stops_leaves_the_old_table(spark):
+    out = os.path.join(_scratch(), "tabla")
+    write_snapshot(spark.range(3), out)
+    failing = read_snapshot(spark, out).select(F.when(F.col("id") < 2, F.col("id")).otherwise(F.raise_error(F.lit("stop"))).alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        write_snapshot(failing, out)
+    half = os.path.join(out, "version=000007-half")  # written, but never marked complete
+    spark.range(1).write.parquet(half)
+    assert sorted(r["id"] for r in read_snapshot(spark, out).collect()) == [0, 1, 2]
+    assert sorted(r["id"] for r in write_snapshot(spark.range(5, 6), out).collect()) == [5]
+    assert [r["id"] for r in read_snapshot(spark, out).collect()] == [5]
+    with pytest.raises(FileNotFoundError):
+        read_snapshot(spark, os.path.join(out, "other"))
+
+
+def test_columns_are_added_to_a_stored_table_once(spark):
+    out = os.path.join(_scratch(), "cliente")
+    write_snapshot(spark.range(3).withColumnRenamed("id", "id_cliente"), out)
+    table = add_columns(spark, out, {"saldo": (0, "decimal(18,2)"), "ID_CLIENTE": (9, "int")})
+    assert table.columns == ["id_cliente", "saldo"] and [r["saldo"] for r in table.collect()] == [D("0.00")] * 3
+    before = snapshot_path(spark, out)
+    add_columns(spark, out, {"saldo": (5, "decimal(18,2)")})
+    assert snapshot_path(spark, out) == before
+
+
+def test_a_table_is_created_where_a_stopped_run_left_an_empty_folder(spark):
+    out = os.path.join(_scratch(), "alertas")
+    os.makedirs(os.path.join(out, "_temporary"))
+    assert create_table(spark, out, SCHEMAS["idioma"]).count() == 0
+    files = sorted(os.listdir(out))
+    create_table(spark, out, SCHEMAS["idioma"])
+    assert sorted(os.listdir(out)) == files
 
 
 def test_log_batches_of_one_day_all_stay_and_reruns_replace_their_own(spark):
@@ -131,7 +166,7 @@ def test_expense_batches_keep_each_others_log(spark):
     days = [(1, 1, D("2.00"), dt.datetime(2025, 1, 1), None), (2, 1, D("3.00"), dt.datetime(2025, 1, 2), None)]
     gastos = spark.createDataFrame(days, SCHEMAS["gastos"])
     budgets.write_apply_expenses(Tables.of(spark, presupuestos=budget, gastos=gastos), out, "2025-01-01", "2025-01-02")
-    lowered = spark.read.schema(SCHEMAS["presupuestos"]).parquet(os.path.join(out, "presupuestos"))
+    lowered = read_snapshot(spark, os.path.join(out, "presupuestos"), SCHEMAS["presupuestos"])
     after = budgets.write_apply_expenses(Tables.of(spark, presupuestos=lowered, gastos=gastos), out, "2025-01-02", "2025-01-03")
     assert [r["monto"] for r in after.collect()] == [D("5.00")]
     assert spark.read.parquet(os.path.join(out, "log")).count() == 2
