@@ -11,6 +11,7 @@ from tablero.operators.relational import (
     first_per_key,
     latest_per_key,
     not_in,
+    running_totals,
     top_k,
 )
 
@@ -34,6 +35,7 @@ __all__ = [
     "latest_per_key",
     "not_in",
     "repeated_keys",
+    "running_totals",
     "split",
     "top_k",
 ]

@@ -115,6 +115,28 @@ def first_per_key(df: DataFrame, key: str, order: Sequence[str], value: str) ->
     return df.groupBy(key).agg(F.min(packed).alias("_first")).select(key, F.col("_first._v").alias(value))
 
 
+def running_totals(
+    rows: DataFrame, key: str, period: Column, order: Sequence[str], value: str, name: str = "total"
+) -> DataFrame:
+    """``rows`` with ``name``: the sum of ``value`` over the key's rows up to each one, by ``order``.
+
+    ``period`` cuts each key's rows into stretches and must never fall along ``order`` (a day or an hour of
+    its time, say). Each stretch is summed up first; those few sums give what every stretch starts with, so
+    a key that holds a large share of all rows is sorted stretch by stretch, in many tasks. Null values
+    count as 0, rows without a key are left out, and ``order`` must be unique within a key.
+    """
+    dated = rows.filter(F.col(key).isNotNull()).withColumn("_period", period)
+    sums = dated.groupBy(key, "_period").agg(F.coalesce(F.sum(value), F.lit(0)).alias("_sum"))
+    earlier = Window.partitionBy(key).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select(
+        F.col(key).alias("_key"), F.col("_period").alias("_start"), F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before")
+    )
+    within = Window.partitionBy(key, "_period").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    met = dated.join(starts, (F.col(key) == F.col("_key")) & F.col("_period").eqNullSafe(F.col("_start")))
+    total = F.col("_before") + F.coalesce(F.sum(value).over(within), F.lit(0))
+    return met.withColumn(name, total).drop("_key", "_period", "_start", "_before")
+
+
 def assign_dense_ids(df: DataFrame, order: Sequence[str], start: Column | int, name: str = "id") -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` in ``order`` (which must be unique per row).
 

@@ -22,7 +22,7 @@ from tablero.functions.numeric import MONEY_TYPE, money, zero_if_null
 from tablero.functions.text import money_text
 from tablero.operators.changes import delete_where, update_from, update_where
 from tablero.operators.guards import ensure_accepted, label, split
-from tablero.operators.relational import assign_dense_ids, latest_per_key
+from tablero.operators.relational import assign_dense_ids, latest_per_key, running_totals
 from tablero.session import output_dir
 from tablero.sources.schemas import SCHEMAS
 from tablero.sources.sinks import replace_partition, replace_partitions, write_snapshot
@@ -219,6 +219,44 @@ FROM presupuestos p LEFT JOIN b ON b.id = p.id
 """
 
 
+def expense_ledger(db: Tables) -> DataFrame:
+    """Every expense with an amount and ``gastado``, its budget's spend up to and including it.
+
+    Expenses count by ``fecha``, then ``id_gasto``. A day's expenses of one budget are added up together, so
+    the shared budget is worked through in as many tasks as it has days.
+    """
+    gastos = db.gastos.filter(F.col("monto").isNotNull()).select("presupuesto_id", "id_gasto", "fecha", "monto")
+    return running_totals(gastos, "presupuesto_id", F.to_date("fecha"), ["fecha", "id_gasto"], "monto", "gastado")
+
+
+def budget_overruns(db: Tables) -> DataFrame:
+    """Per overspent budget the expense that first took its spend above its amount.
+
+    A budget stays listed if refunds bring it back under its amount later. Expenses without an amount or
+    without a known budget are ignored, as are budgets without an amount.
+    """
+    limits = db.presupuestos.filter(F.col("monto").isNotNull()).select(F.col("id").alias("presupuesto_id"), F.col("monto").alias("_limit"))
+    above = expense_ledger(db).join(limits, "presupuesto_id").filter(F.col("gastado") > F.col("_limit"))
+    first = above.groupBy("presupuesto_id").agg(F.min(F.struct("fecha", "id_gasto", "gastado", "_limit")).alias("_first"))
+    return first.select(
+        F.col("presupuesto_id").alias("id"), "_first.id_gasto", "_first.fecha", money("_first.gastado").alias("gastado"),
+        money(F.col("_first.gastado") - F.col("_first._limit")).alias("exceso"),
+    )
+
+
+BUDGET_OVERRUNS_SQL = """
+WITH r AS (
+  SELECT presupuesto_id, id_gasto, fecha, SUM(monto) OVER (PARTITION BY presupuesto_id ORDER BY fecha, id_gasto) AS gastado
+  FROM gastos WHERE monto IS NOT NULL
+), a AS (
+  SELECT p.id, r.id_gasto, r.fecha, r.gastado, r.gastado - p.monto AS exceso,
+         row_number() OVER (PARTITION BY p.id ORDER BY r.fecha, r.id_gasto) AS n
+  FROM presupuestos p JOIN r ON r.presupuesto_id = p.id AND r.gastado > p.monto
+)
+SELECT id, id_gasto, fecha, CAST(gastado AS DECIMAL(18,2)) AS gastado, CAST(exceso AS DECIMAL(18,2)) AS exceso FROM a WHERE n = 1
+"""
+
+
 def expense_update_log(db: Tables, desde=None, hasta=None) -> DataFrame:
     """One log row per applied expense of a known budget: id_log, presupuesto_id, accion, fecha."""
     batch = expense_batch(db.gastos, desde, hasta)
@@ -431,6 +469,10 @@ def run_apply_expenses(spark: SparkSession, path: str) -> DataFrame:
     return write_apply_expenses(Tables.at(spark, path), output_dir(spark, "budgets", "gastos_aplicados"))
 
 
+def run_budget_overruns(spark: SparkSession, path: str) -> DataFrame:
+    return budget_overruns(Tables.at(spark, path))
+
+
 def run_budget_insert_guard(spark: SparkSession, path: str) -> DataFrame:
     db = Tables.at(spark, path)
     return write_budget_insert_guard(db.presupuestos, output_dir(spark, "budgets", "insert_guard"))
