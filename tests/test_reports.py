@@ -11,6 +11,7 @@ MODULES = [
     "tablero.plans.rentals",
     "tablero.plans.rental_jobs",
     "tablero.plans.budgets",
+    "tablero.plans.insights",
     "tablero.plans.quality",
     "tablero.sources.ingest",
 ]
