@@ -1,7 +1,7 @@
 """Streaming budget spend: running expense count and spend per budget as expenses arrive.
 
-State is one row per budget id; updated rows go to a replay-safe changelog, so a restart from the
-checkpoint neither loses nor double-counts an expense.
+Each batch's sums per budget are added to a table of totals; a restart from the checkpoint neither loses
+nor double-counts an expense.
 """
 
 from __future__ import annotations
@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablero.functions.numeric import MONEY_TYPE
+from tablero.functions.numeric import money_sum
 from tablero.sources.schemas import SCHEMAS
-from tablero.streaming.common import latest_state, read_stream, start_changelog
+from tablero.streaming.common import add_to_totals, read_stream, read_totals, start_batches
+
+_KEYS, _VALUES = ["presupuesto_id"], ["n_gastos", "total_gastos"]
 
 
 def start_budget_spend(
@@ -20,15 +22,16 @@ def start_budget_spend(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the per-budget running totals over the expense files landing in ``source``."""
-    expenses = read_stream(spark, source, SCHEMAS["gastos"], max_files_per_trigger)
-    totals = expenses.filter(F.col("presupuesto_id").isNotNull()).groupBy("presupuesto_id").agg(
-        F.count(F.lit(1)).alias("n_gastos"), F.sum("monto").cast(MONEY_TYPE).alias("total_gastos")
-    )
-    return start_changelog(totals, sink, checkpoint, available_now)
+
+    def write(batch: DataFrame, number: int) -> None:
+        sums = batch.filter(F.col("presupuesto_id").isNotNull()).groupBy("presupuesto_id").agg(
+            F.count(F.lit(1)).alias("n_gastos"), money_sum("monto").alias("total_gastos")
+        )
+        add_to_totals(sums, number, sink, _KEYS)
+
+    return start_batches(read_stream(spark, source, SCHEMAS["gastos"], max_files_per_trigger), write, checkpoint, available_now)
 
 
 def budget_spend(spark: SparkSession, sink: str) -> DataFrame:
     """Current count and spend per budget id seen so far."""
-    return latest_state(spark, sink, ["presupuesto_id"], ["n_gastos", "total_gastos"]).select(
-        "presupuesto_id", F.col("n_gastos").cast("bigint"), F.col("total_gastos").cast(MONEY_TYPE)
-    )
+    return read_totals(spark, sink, _KEYS, _VALUES)

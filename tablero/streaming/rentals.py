@@ -1,10 +1,8 @@
 """Streaming rental jobs: continuous ingestion, per-employee counters and daily store counts.
 
 A repeated delivery is an exact copy of the original and may land at any time, as may rentals that
-were loaded long ago. De-duplication therefore remembers every rental id it has seen, and only the
-id, in the disk-backed state store; no row is too old to be taken. Rentals arrive up to 90 days after
-``fecha_alquiler``; the daily store counts keep each day's state open for that long (plus a day of
-margin) so that every late row is counted before the day closes.
+were made or loaded long ago; no row is too old to be taken. Each job keeps the rental ids it has taken
+by load day beside its checkpoint (see ``common.unseen``), so nothing grows in memory.
 """
 
 from __future__ import annotations
@@ -17,38 +15,16 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from tablero.functions.dates import first_of_month
 from tablero.sources.ingest import rental_reasons
 from tablero.sources.schemas import SCHEMAS
-from tablero.streaming.common import event_time, latest_state, read_stream, start_changelog
+from tablero.streaming.common import add_to_totals, read_stream, read_totals, start_batches, unseen
 
 RENTAL_COLUMNS = [f.name for f in SCHEMAS["alquiler"].fields]
-LATE_DELAY = "91 days"
 CLEAN = "alquiler"
 QUARANTINE = "cuarentena"
 
 
-def distinct_rental_stream(rentals: DataFrame) -> DataFrame:
-    """Drop repeated deliveries across batches, whatever the order in which files land."""
-    return rentals.dropDuplicates(["id_alquiler"])
-
-
-def _ingest_batch(sink: str):
-    """``foreachBatch`` body: write one validated micro-batch, clean and quarantined rows at once.
-
-    Rows go to one Parquet table partitioned by (destino, mes, lote), where ``lote`` is the batch id.
-    A batch replayed after a failure holds the same rows, so dynamic partition overwrite rewrites
-    exactly its own partitions and nothing is written twice. The batch is used by one write only,
-    so its stateful part runs once.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("lote", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("destino", "mes", "lote")
-            .parquet(sink)
-        )
-
-    return write
+def new_rentals(batch: DataFrame, number: int, checkpoint: str) -> DataFrame:
+    """The batch's rentals that no earlier batch of the job had, each once."""
+    return unseen(batch, number, "id_alquiler", F.to_date("fecha_carga"), f"{checkpoint}/seen")
 
 
 def start_rental_ingest(
@@ -64,23 +40,30 @@ def start_rental_ingest(
 ) -> StreamingQuery:
     """Start continuous ingestion of the rental files landing in ``source``.
 
-    One query reads the stream once, drops repeated deliveries across batches, and writes good rows
-    to ``sink/destino=alquiler`` and bad rows (unknown customer or copy, return before rental), with
-    their reasons, to ``sink/destino=cuarentena``, both partitioned by month. The checkpoint lets a
-    restart resume without loss, and replayed batches rewrite their own partitions. Set
-    ``key_spread`` above 1 when the customer or copy keys are too many to broadcast, so a customer
-    holding a large share of a batch is checked by several tasks.
+    Each batch drops repeated deliveries and writes good rows to ``sink/destino=alquiler`` and bad rows
+    (unknown customer or copy, return before rental), with their reasons, to ``sink/destino=cuarentena``,
+    both partitioned by month and batch. The checkpoint lets a restart resume without loss, and a replayed
+    batch rewrites its own partitions. Set ``key_spread`` above 1 when the customer or copy keys are too many
+    to broadcast, so a customer holding a large share of a batch is checked by several tasks.
     """
-    rentals = distinct_rental_stream(read_stream(spark, source, SCHEMAS["alquiler"], max_files_per_trigger))
-    checked = rental_reasons(rentals, cliente, inventario, key_spread).select(
-        "*",
-        first_of_month("fecha_alquiler").alias("mes"),
-        F.when(F.col("motivo").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE)).alias("destino"),
-    )
-    writer = checked.writeStream.foreachBatch(_ingest_batch(sink)).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+
+    def write(batch: DataFrame, number: int) -> None:
+        checked = rental_reasons(new_rentals(batch, number, checkpoint), cliente, inventario, key_spread)
+        rows = checked.select(
+            "*",
+            first_of_month("fecha_alquiler").alias("mes"),
+            F.when(F.col("motivo").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE)).alias("destino"),
+            F.lit(number).cast("bigint").alias("lote"),
+        )
+        # A month's rows of one batch go to a few files, whatever the number of tasks.
+        (
+            rows.repartition("mes", F.pmod(F.xxhash64("id_alquiler"), F.lit(4))).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("destino", "mes", "lote")
+            .parquet(sink)
+        )
+
+    return start_batches(read_stream(spark, source, SCHEMAS["alquiler"], max_files_per_trigger), write, checkpoint, available_now)
 
 
 def read_ingested_rentals(spark: SparkSession, sink: str) -> DataFrame:
@@ -99,17 +82,18 @@ def start_staff_counters(
     spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the running count of distinct rentals per employee (changelog at ``sink``)."""
-    rentals = distinct_rental_stream(read_stream(spark, source, SCHEMAS["alquiler"], max_files_per_trigger))
-    counts = rentals.filter(F.col("id_empleado").isNotNull()).groupBy("id_empleado").agg(
-        F.count(F.lit(1)).alias("n_alquileres")
-    )
-    return start_changelog(counts, sink, checkpoint, available_now)
+    """Start the running count of distinct rentals per employee (totals at ``sink``)."""
+
+    def write(batch: DataFrame, number: int) -> None:
+        rentals = new_rentals(batch, number, checkpoint).filter(F.col("id_empleado").isNotNull())
+        add_to_totals(rentals.groupBy("id_empleado").agg(F.count(F.lit(1)).alias("n_alquileres")), number, sink, ["id_empleado"])
+
+    return start_batches(read_stream(spark, source, SCHEMAS["alquiler"], max_files_per_trigger), write, checkpoint, available_now)
 
 
 def staff_counters(spark: SparkSession, empleado: DataFrame, sink: str) -> DataFrame:
     """Stored counters plus the streamed counts; employees without streamed rentals keep theirs."""
-    streamed = latest_state(spark, sink, ["id_empleado"], ["n_alquileres"])
+    streamed = read_totals(spark, sink, ["id_empleado"], ["n_alquileres"])
     return empleado.join(streamed, "id_empleado", "left").select(
         "id_empleado",
         (F.col("total_alquileres").cast("bigint") + F.coalesce(F.col("n_alquileres"), F.lit(0))).alias(
@@ -122,29 +106,19 @@ def start_daily_store_rentals(
     spark: SparkSession, source: str, inventario: DataFrame, sink: str, checkpoint: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
-    """Start daily distinct-rental counts per store, accepting rows up to 90 days late.
+    """Start daily distinct-rental counts per store, however late a rental arrives.
 
-    The static copy table is joined to the stream (rentals of unknown copies drop out); days are
-    event-time windows of ``fecha_alquiler`` and updated counts are emitted as batches arrive.
+    Rentals of unknown copies drop out.
     """
-    raw = read_stream(spark, source, SCHEMAS["alquiler"], max_files_per_trigger)
-    rentals = (
-        raw.withColumn("_alquiler", event_time("fecha_alquiler"))
-        .withWatermark("_alquiler", LATE_DELAY)
-        .dropDuplicates(["id_alquiler", "_alquiler"])
-    )
-    with_store = rentals.join(inventario.select("id_inventario", "id_almacen"), "id_inventario")
-    # The calendar day comes from the zone-free timestamp; the event-time window only lets the
-    # state of a day be dropped once the watermark has passed it. When the session zone is not UTC
-    # a day can straddle two windows, so counts are kept per (store, day, window) and summed on read.
-    counts = with_store.groupBy(
-        "id_almacen", F.to_date("fecha_alquiler").alias("fecha"), F.window("_alquiler", "1 day").alias("dia")
-    ).agg(F.count(F.lit(1)).alias("total_alquileres"))
-    out = counts.select("id_almacen", "fecha", F.col("dia.start").alias("ventana"), "total_alquileres")
-    return start_changelog(out, sink, checkpoint, available_now)
+
+    def write(batch: DataFrame, number: int) -> None:
+        stores = new_rentals(batch, number, checkpoint).join(inventario.select("id_inventario", "id_almacen"), "id_inventario")
+        counts = stores.groupBy("id_almacen", F.to_date("fecha_alquiler").alias("fecha")).agg(F.count(F.lit(1)).alias("total_alquileres"))
+        add_to_totals(counts, number, sink, ["id_almacen", "fecha"])
+
+    return start_batches(read_stream(spark, source, SCHEMAS["alquiler"], max_files_per_trigger), write, checkpoint, available_now)
 
 
 def daily_store_rentals(spark: SparkSession, sink: str) -> DataFrame:
-    """Current count per store and day, from the changelog."""
-    latest = latest_state(spark, sink, ["id_almacen", "fecha", "ventana"], ["total_alquileres"])
-    return latest.groupBy("id_almacen", "fecha").agg(F.sum("total_alquileres").cast("bigint").alias("total_alquileres"))
+    """Current count per store and day."""
+    return read_totals(spark, sink, ["id_almacen", "fecha"], ["total_alquileres"])

@@ -5,6 +5,7 @@ import os
 import tempfile
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
 from tablero.plans import rental_changes, rental_jobs
@@ -14,6 +15,7 @@ from tablero.sources.tables import Tables
 from tablero.streaming import budgets as budget_streams
 from tablero.streaming import rentals as rental_streams
 from tablero.streaming.changes import start_change_log
+from tablero.streaming.common import _parts, add_to_totals, read_totals, unseen
 
 
 def _rental(i, employee, day, copy=1, customer=1):
@@ -174,3 +176,30 @@ def test_rentals_loaded_long_ago_are_ingested_and_counted(spark):
     assert sorted(r["id_alquiler"] for r in kept.collect()) == [1, 2, 3]
     counts = rental_streams.staff_counters(spark, empleado, os.path.join(base, "counts"))
     assert [tuple(r) for r in counts.collect()] == [(1, 3)]
+
+
+def test_running_totals_are_folded_and_replayed_batches_count_once(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "mis totales")
+    expected = {}
+    for number in range(12):
+        rows = [(key, number + key) for key in range(number % 4, 6)]
+        for attempt in range(2 if number % 3 == 0 else 1):  # every third batch runs twice
+            add_to_totals(spark.createDataFrame(rows, "k int, v bigint"), number, path, ["k"])
+        for key, value in rows:
+            expected[key] = expected.get(key, 0) + value
+        assert {r["k"]: r["v"] for r in read_totals(spark, path, ["k"], ["v"]).collect()} == expected
+        totals, log = _parts(spark, path)
+        assert totals.count() + log.count() <= 2 * len(expected)
+
+
+def test_only_new_keys_pass_whatever_the_order_of_days_and_replays(spark):
+    seen = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "seen")
+    day = lambda i: dt.date(2025, 1, 1 + i % 5)  # copies share their day
+    batches = [[1, 7, 3, 3], [3, 12, 2], [2, 7, 1], [], [12, 4]]
+    taken = []
+    for number, ids in enumerate(batches):
+        table = spark.createDataFrame([(i, day(i)) for i in ids], "id bigint, loaded date")
+        for attempt in range(2):  # a replayed batch passes the same keys again
+            found = sorted(r["id"] for r in unseen(table, number, "id", F.col("loaded"), seen).collect())
+        taken.append(found)
+    assert taken == [[1, 3, 7], [2, 12], [], [], [4]]
