@@ -13,6 +13,7 @@ from tablero.operators.relational import (
     not_in,
     running_totals,
     top_k,
+    with_neighbour,
 )
 
 __all__ = [
@@ -38,4 +39,5 @@ __all__ = [
     "running_totals",
     "split",
     "top_k",
+    "with_neighbour",
 ]

@@ -137,6 +137,26 @@ def running_totals(
     return met.withColumn(name, total).drop("_key", "_period", "_start", "_before")
 
 
+def with_neighbour(
+    rows: DataFrame, key: str, period: Column, order: Sequence[str], values: Sequence[str], name: str, ahead: bool = False
+) -> DataFrame:
+    """``rows`` with struct ``name``: the ``values`` of the key's row before each one by ``order``, or after it.
+
+    Null where there is no such row. ``period`` works as in ``running_totals``: rows are ordered within a
+    key's stretches, and only the last (or first) row of each is looked up from the next, so a key that
+    holds a large share of all rows is spread over many tasks.
+    """
+    step, edge = (F.lead, F.min_by) if ahead else (F.lag, F.max_by)
+    dated = rows.withColumns({"_period": period, "_values": F.struct(*values)})
+    edges = dated.groupBy(key, "_period").agg(edge("_values", F.struct(*order)).alias("_edge"))
+    beyond = edges.select(
+        F.col(key).alias("_key"), F.col("_period").alias("_from"), step("_edge").over(Window.partitionBy(key).orderBy("_period")).alias("_beyond")
+    )
+    near = dated.withColumn(name, step("_values").over(Window.partitionBy(key, "_period").orderBy(*order)))
+    met = near.join(beyond, F.col(key).eqNullSafe(F.col("_key")) & F.col("_period").eqNullSafe(F.col("_from")))
+    return met.withColumn(name, F.coalesce(name, "_beyond")).drop("_key", "_period", "_from", "_beyond", "_values")
+
+
 def assign_dense_ids(df: DataFrame, order: Sequence[str], start: Column | int, name: str = "id") -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` in ``order`` (which must be unique per row).
 
