@@ -10,7 +10,9 @@ from tablero.operators.relational import (
     distinct_rows,
     first_per_key,
     latest_per_key,
+    nearest_value,
     not_in,
+    reachable,
     running_totals,
     top_k,
     with_neighbour,
@@ -34,7 +36,9 @@ __all__ = [
     "first_per_key",
     "label",
     "latest_per_key",
+    "nearest_value",
     "not_in",
+    "reachable",
     "repeated_keys",
     "running_totals",
     "split",

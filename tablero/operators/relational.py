@@ -157,6 +157,52 @@ def with_neighbour(
     return met.withColumn(name, F.coalesce(name, "_beyond")).drop("_key", "_period", "_from", "_beyond", "_values")
 
 
+def nearest_value(
+    rows: DataFrame, key: str, period: Column, order: Sequence[str], value: str, name: str, ahead: bool = False
+) -> DataFrame:
+    """``rows`` with ``name``: the last ``value`` that is not null in an earlier row of the key, or the first in a later one.
+
+    ``period`` works as in ``running_totals``. ``order`` must hold no nulls.
+    """
+    turned = lambda column: F.col(column).desc() if ahead else F.col(column).asc()
+    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    dated = rows.withColumn("_period", period)
+    marked = F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).alias("_value")))
+    edges = dated.groupBy(key, "_period").agg((F.min if ahead else F.max)(marked)["_value"].alias("_edge"))
+    beyond = edges.select(
+        F.col(key).alias("_key"), F.col("_period").alias("_from"),
+        F.last("_edge", ignorenulls=True).over(before(Window.partitionBy(key).orderBy(turned("_period")))).alias("_beyond"),
+    )
+    within = F.last(value, ignorenulls=True).over(before(Window.partitionBy(key, "_period").orderBy(*map(turned, order))))
+    met = dated.withColumn(name, within).join(beyond, F.col(key).eqNullSafe(F.col("_key")) & F.col("_period").eqNullSafe(F.col("_from")))
+    return met.withColumn(name, F.coalesce(name, "_beyond")).drop("_key", "_period", "_from", "_beyond")
+
+
+def reachable(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """The nodes on the chains that begin at ``starts`` (id) and follow ``links`` (id, next), starts included.
+
+    Every node has one row in ``links``, with a null ``next`` at a chain's end. Each round doubles how far a link
+    reaches, so a chain of a million nodes takes twenty rounds. Rounds are joins on the node, written to the
+    shared folder, so that no plan grows with their number.
+    """
+    spark, rounds = links.sparkSession, output_dir(links.sparkSession, "chains", uuid.uuid4().hex)
+    first = starts.select("id", F.lit(True).alias("_start"))
+    table = links.join(first, "id", "left").select("id", "next", F.coalesce("_start", F.lit(False)).alias("reached"))
+    count, number = -1, 0
+    while True:
+        table.write.parquet(f"{rounds}/{number}")
+        table = spark.read.schema(table.schema).parquet(f"{rounds}/{number}")
+        reached = table.filter("reached").count()
+        if reached == count:
+            return table.filter("reached").select("id")
+        count, number = reached, number + 1
+        hit = table.filter("reached and next is not null").select(F.col("next").alias("id"), F.lit(True).alias("_hit")).distinct()
+        onward = table.filter("next is not null").select(F.col("id").alias("_id"), F.col("next").alias("_onward"))
+        table = table.join(hit, "id", "left").join(onward, F.col("next") == F.col("_id"), "left").select(
+            "id", F.col("_onward").alias("next"), (F.col("reached") | F.coalesce("_hit", F.lit(False))).alias("reached")
+        )
+
+
 def assign_dense_ids(df: DataFrame, order: Sequence[str], start: Column | int, name: str = "id") -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` in ``order`` (which must be unique per row).
 

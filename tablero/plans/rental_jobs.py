@@ -26,7 +26,7 @@ from tablero.functions.dates import (
 )
 from tablero.functions.numeric import zero_if_null
 from tablero.operators.guards import ensure_accepted, label, split
-from tablero.operators.relational import distinct_by_key, first_per_key
+from tablero.operators.relational import distinct_by_key, first_per_key, nearest_value, reachable
 from tablero.plans.rentals import copies, film_categories, paid_rental_ids, payments_per_rental, rentals
 from tablero.session import output_dir
 from tablero.sources.schemas import SCHEMAS
@@ -245,6 +245,56 @@ FROM ok
 """
 
 
+def debt_rule_replay(db: Tables) -> DataFrame:
+    """Every rental as if customers with an unpaid rental had always been refused.
+
+    An accepted rental is owed until its first payment, for ever without one; a payment between two rentals
+    frees the customer for the second. ``bloqueado_por`` is the accepted rental still owed.
+
+    If a rental is accepted, the customer's next accepted one is the first from its payment on. These links are
+    found for all rentals at once and followed from each customer's first rental, so no customer is replayed
+    rental by rental in one task.
+    """
+    own = ["fecha_alquiler", "id_alquiler"]
+    paid = db.pago.filter(F.col("id_alquiler").isNotNull()).groupBy("id_alquiler").agg(F.min("fecha_pago").alias("_paid"))
+    made = rentals(db, "id_cliente", "fecha_alquiler")
+    settled = made.join(paid, "id_alquiler").withColumn("_late", F.col("_paid") > F.col("fecha_alquiler"))
+    # Payments stand among the rentals: before those of their moment, or right after their own if made earlier.
+    payments = settled.select(
+        "id_cliente", F.when(F.col("_late"), F.col("_paid")).otherwise(F.col("fecha_alquiler")).alias("_at"),
+        F.when(F.col("_late"), F.lit(-(2**63))).otherwise(F.col("id_alquiler")).alias("_id"), F.col("id_alquiler").alias("_pays"), F.lit(None).cast("bigint").alias("_rental"),
+    )
+    starts = made.select(
+        "id_cliente", F.col("fecha_alquiler").alias("_at"), F.col("id_alquiler").alias("_id"), F.lit(-1).cast("bigint").alias("_pays"), F.col("id_alquiler").alias("_rental")
+    )
+    events = nearest_value(payments.unionByName(starts), "id_cliente", first_of_month("_at"), ["_at", "_id", "_pays"], "_rental", "next", ahead=True)
+    following = events.filter(F.col("_rental").isNull()).select(F.col("_pays").alias("id"), "next")
+    links = made.select(F.col("id_alquiler").alias("id")).join(following, "id", "left")
+    first = made.groupBy("id_cliente").agg(F.min(F.struct(*own))["id_alquiler"].alias("id"))
+    accepted = reachable(links, first).select(F.col("id").alias("id_alquiler"), F.col("id").alias("_accepted"))
+    judged = nearest_value(made.join(accepted, "id_alquiler", "left"), "id_cliente", first_of_month("fecha_alquiler"), own, "_accepted", "_owed")
+    return judged.select(
+        "id_alquiler", "id_cliente", F.col("_accepted").isNotNull().alias("aceptado"),
+        F.when(F.col("_accepted").isNull(), F.col("_owed")).alias("bloqueado_por"),
+    )
+
+
+DEBT_RULE_REPLAY_SQL = """
+WITH RECURSIVE r AS (
+  SELECT a.*, row_number() OVER (PARTITION BY id_cliente ORDER BY fecha_alquiler, id_alquiler) AS n,
+         COALESCE((SELECT MIN(fecha_pago) FROM pago p WHERE p.id_alquiler = a.id_alquiler), TIMESTAMP '9999-01-01') AS pagado
+  FROM (SELECT DISTINCT id_alquiler, id_cliente, fecha_alquiler FROM alquiler) a
+), s AS (
+  SELECT id_alquiler, id_cliente, n, TRUE AS aceptado, CAST(NULL AS BIGINT) AS bloqueado_por, id_alquiler AS debe, pagado AS hasta FROM r WHERE n = 1
+  UNION ALL
+  SELECT r.id_alquiler, r.id_cliente, r.n, r.fecha_alquiler >= s.hasta, CASE WHEN r.fecha_alquiler < s.hasta THEN s.debe END,
+         CASE WHEN r.fecha_alquiler >= s.hasta THEN r.id_alquiler ELSE s.debe END, CASE WHEN r.fecha_alquiler >= s.hasta THEN r.pagado ELSE s.hasta END
+  FROM s JOIN r ON r.id_cliente IS NOT DISTINCT FROM s.id_cliente AND r.n = s.n + 1
+)
+SELECT id_alquiler, id_cliente, aceptado, bloqueado_por FROM s
+"""
+
+
 def rental_facts(db: Tables) -> DataFrame:
     """One row per distinct rental with its film, store, language, return days and payments.
 
@@ -389,5 +439,9 @@ def run_rental_insert_guard(spark: SparkSession, path: str) -> DataFrame:
     return write_rental_insert_guard(Tables.at(spark, path), output_dir(spark, "rentals", "alquileres_nuevos"))
 
 
+def run_debt_rule_replay(spark: SparkSession, path: str) -> DataFrame:
+    return debt_rule_replay(Tables.at(spark, path))
+
+
 def run_rental_facts(spark: SparkSession, path: str) -> DataFrame:
     return write_rental_facts(Tables.at(spark, path), output_dir(spark, "rentals", "hechos_alquiler"))
