@@ -25,7 +25,7 @@ from tablero.functions.dates import (
     ts_lit,
 )
 from tablero.functions.numeric import zero_if_null
-from tablero.operators.guards import ensure_accepted, label, split
+from tablero.operators.guards import ensure_accepted, label
 from tablero.operators.relational import distinct_by_key, first_per_key, nearest_value, reachable
 from tablero.plans.rentals import copies, film_categories, paid_rental_ids, payments_per_rental, rentals
 from tablero.session import output_dir
@@ -382,20 +382,16 @@ def write_refresh_category_counts(db: Tables, out: str) -> DataFrame:
 def write_rental_insert_guard(
     db: Tables, out: str, corte: dt.datetime | str = "2025-06-01 00:00:00", strict: bool = False
 ) -> DataFrame:
-    """Write accepted new rentals to ``out/aceptados`` and rejected ones, with reason, to ``out/rechazados``.
+    """Write the new rentals with their verdict, and the reason of a rejection, to the table at ``out``.
 
-    In strict mode nothing is written when any rental is rejected. Returns the labels as written.
+    The table is partitioned by ``aceptado`` and written in one pass. In strict mode nothing is written when any
+    rental is rejected. Returns the labels as written.
     """
-    labelled = rental_insert_guard(db, corte)
+    labelled = rental_insert_guard(db, corte).select(*RENTAL_COLUMNS, "aceptado", "sqlstate", "motivo")
     if strict:
         ensure_accepted(labelled)
-    accepted, rejected = split(labelled)
-    kept = write_snapshot(accepted.select(*RENTAL_COLUMNS), f"{out}/aceptados")
-    refused = write_snapshot(rejected.select(*RENTAL_COLUMNS, "sqlstate", "motivo"), f"{out}/rechazados")
-    no_text = F.lit(None).cast("string")
-    return kept.select(
-        "id_alquiler", "id_cliente", F.lit(True).alias("aceptado"), no_text.alias("sqlstate"), no_text.alias("motivo")
-    ).unionByName(refused.select("id_alquiler", "id_cliente", F.lit(False).alias("aceptado"), "sqlstate", "motivo"))
+    written = write_snapshot(labelled, out, ["aceptado"])
+    return written.select("id_alquiler", "id_cliente", "aceptado", "sqlstate", "motivo")
 
 
 def write_rental_facts(db: Tables, out: str) -> DataFrame:
