@@ -14,10 +14,14 @@ POPULATION_LIMIT = 50_000_000
 NO_COUNTRY = "no se encontro pais en ese continente"
 
 
-def country_population(countries: DataFrame, requests: DataFrame) -> DataFrame:
-    """Requests that match a country name ignoring case, with the country's name and population."""
-    keyed = countries.select(F.lower("name").alias("_k"), "name", "population")
-    return requests.join(keyed, F.lower(requests["pedido"]) == F.col("_k")).select("pedido", "name", "population")
+def country_population(countries: DataFrame, requests: DataFrame, ignore_accents: bool = False) -> DataFrame:
+    """Requests that match a country name ignoring case, with the country's name and population.
+
+    With ``ignore_accents``, ``Peru`` also finds ``Perú``, composed or decomposed.
+    """
+    same = (lambda name: F.collate(name, "UNICODE_CI_AI")) if ignore_accents else F.lower
+    keyed = countries.select(same(F.col("name")).alias("_k"), "name", "population")
+    return requests.join(keyed, same(requests["pedido"]) == F.col("_k")).select("pedido", "name", "population")
 
 
 def population_class(countries: DataFrame, limite: int = POPULATION_LIMIT) -> DataFrame:

@@ -132,6 +132,17 @@ SCHEMAS: dict[str, StructType] = {
         ("l_linestatus", StringType()),
         ("l_shipdate", TimestampNTZType()),
     ),
+    # University
+    "persona": _schema(
+        ("id", LongType()), ("nif", StringType()), ("nombre", StringType()), ("apellido1", StringType()), ("apellido2", StringType()),
+        ("telefono", StringType()), ("sexo", StringType()), ("tipo", StringType()), ("fecha_nacimiento", DateType()),
+    ),
+    "profesor": _schema(("id_profesor", LongType()), ("id_departamento", LongType()), ("departamento", StringType())),
+    "asignatura": _schema(
+        ("id", LongType()), ("nombre", StringType()), ("curso", IntegerType()), ("cuatrimestre", IntegerType()), ("id_grado", LongType()),
+        ("grado", StringType()), ("id_profesor", LongType()),
+    ),
+    "matricula": _schema(("id_alumno", LongType()), ("id_asignatura", LongType()), ("anyo_inicio", IntegerType()), ("anyo_fin", IntegerType())),
 }
 
 # Key of each rental-domain table: its first column, except the film-category bridge.

@@ -11,7 +11,8 @@ import duckdb
 
 TABLE_FILES = (
     "alquiler pago cliente direccion pelicula pelicula_categoria inventario categoria idioma empleado "
-    "presupuestos gastos region nation customer supplier part orders lineitem"
+    "presupuestos gastos region nation customer supplier part orders lineitem "
+    "persona profesor asignatura matricula"
 ).split()
 
 

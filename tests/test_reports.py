@@ -12,6 +12,7 @@ MODULES = [
     "tablero.plans.rental_jobs",
     "tablero.plans.budgets",
     "tablero.plans.insights",
+    "tablero.plans.enrolments",
     "tablero.plans.quality",
     "tablero.sources.ingest",
 ]
