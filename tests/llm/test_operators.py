@@ -50,6 +50,17 @@ def test_common_lines_go_and_others_keep_their_place(docs, empty):
     assert lines.drop_common_lines(empty).count() == 0
 
 
+def test_common_lines_leave_other_columns_alone(spark):
+    rows = [(i, "menu\nown " + str(i), "a", "b", "c", "d", "e") for i in range(12)]
+    table = spark.createDataFrame(rows, "doc_id int, Text string, N_Lines string, _id string, _mark string, _row string, `a.b` string")
+    plain = lines.drop_common_lines(table, n_lines=None, n_dropped=None)
+    assert plain.columns == table.columns
+    assert {tuple(r) for r in plain.collect()} == {(i, f"own {i}", *others) for i, _, *others in rows}
+    counted = lines.drop_common_lines(table)
+    assert counted.columns == [*table.columns, "n_dropped"]
+    assert {(r[2], r["n_dropped"]) for r in counted.collect()} == {(2, 1)}
+
+
 @pytest.mark.parametrize("shard_rows", [20_000, 2])
 def test_near_duplicates_match_all_pairs(spark, docs, empty, shard_rows):
     close = [(100 + i, words(13, 120 + i), "s", None) for i in range(40)]
