@@ -22,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Lines that ten documents share go; ``n_chars`` follows the new text."""
-    kept = lines.drop_common_lines(docs)
+    kept = lines.drop_common_lines(docs, n_lines=None, n_dropped=None)
     return kept.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
@@ -32,9 +32,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """A document that the mix takes twice is there twice."""
-    sized = docs.withColumns({"_size": mixing.word_count("text"), "_weight": mixing.text_quality("text")})
-    mixed = mixing.mix(sized, size="_size", weight="_weight")
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(*docs.columns)
+    # The document travels as one column, so that none of its own is mistaken for the mix's.
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+    sized = docs.select(whole, "doc_id", "source", mixing.word_count("text").alias("size"), mixing.text_quality("text").alias("weight"))
+    mixed = mixing.mix(sized)
+    return mixed.select("document", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("document.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
