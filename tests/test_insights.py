@@ -60,3 +60,23 @@ def test_missing_returns_need_a_strictly_later_rental(spark):
     table = spark.createDataFrame([_rental(*r) for r in [*rows, rows[0], rows[6]]], SCHEMAS["alquiler"])
     found = {r["id_alquiler"]: r["devuelta_antes_de"] for r in insights.missing_returns(Tables.of(spark, alquiler=table)).collect()}
     assert found == {1: day(1, 9), 2: day(1, 9), 4: day(6, 1), 7: day(2, 5)}
+
+
+def test_stock_outs_with_open_rentals_and_touching_ends(spark):
+    day = lambda d, h=0: dt.datetime(2025, 1, d, h)
+    rows = [
+        (1, 1, 1, day(1), day(3)), (2, 1, 2, day(2), day(4)), (3, 1, 1, day(4), day(5)), (4, 1, 2, day(5), None), (5, 1, 2, day(9), day(9, 12)),  # film 1
+        (6, 1, 3, day(1), None), (7, 1, 3, day(1), day(2)), (8, 1, 4, day(2), day(2)), (9, 1, 99, day(1), None), (10, 1, 5, dt.datetime(2025, 8, 1), None),
+    ]
+    stock = [(1, 1, 1), (2, 1, 1), (3, 2, 1), (4, 3, 1), (5, 4, 1), (6, 4, 1)]
+    db = Tables.of(spark, alquiler=spark.createDataFrame([_rental(*r) for r in [*rows, rows[1]]], SCHEMAS["alquiler"]), inventario=spark.createDataFrame(stock, SCHEMAS["inventario"]))
+    found = {r["id_pelicula"]: tuple(r)[1:] for r in insights.stock_outs(db, day(11)).collect()}
+    hour = 3600.0
+    assert found == {1: (2, 2, 24 * hour), 2: (1, 1, 240 * hour), 3: (1, 0, 0.0), 4: (2, 0, 0.0)}
+
+
+def test_title_words_ignore_case_and_accents(spark):
+    titles = ["El PERÚ, perú y el Perú", None, " \t-- ", "Ñandú 3x3 ½", ""]
+    db = Tables.of(spark, pelicula=spark.createDataFrame([(i, t, 1, None, 90) for i, t in enumerate(titles)], SCHEMAS["pelicula"]))
+    found = {(r["palabra"], r["id_pelicula"]): r["veces"] for r in insights.title_search_index(db).collect()}
+    assert found == {("el", 0): 2, ("peru", 0): 3, ("y", 0): 1, ("nandu", 3): 1, ("3x3", 3): 1, ("½", 3): 1}
