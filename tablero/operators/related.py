@@ -20,8 +20,8 @@ _CELLS = 4_000_000  # of a task's matrix of counts
 _PAIRS = 4_000_000  # counted in one step
 
 
-def related_items(held: DataFrame, owner: str, item: str, k: int) -> DataFrame:
-    """For each item the ``k`` others that it shares the most owners with: (item, place, related, owners).
+def related_items(held: DataFrame, owner: str, item: str, k: int | None) -> DataFrame:
+    """For each item the ``k`` others (None: all) that it shares the most owners with: (item, place, related, owners).
 
     ``held`` has a row for every owner and item; repeated rows count once, and rows without an owner or an
     item not at all. Equal counts are ordered by the other item. Items that share no owner are not listed.
@@ -32,6 +32,7 @@ def related_items(held: DataFrame, owner: str, item: str, k: int) -> DataFrame:
     size = numbers.count()
     if not size:
         return held.select("item", F.lit(0).alias("place"), F.col("item").alias("related"), F.lit(0).cast("bigint").alias("owners"))
+    k = size if k is None else k
     blocks = -(-size // max(1, _CELLS // size))
     # Owners are dealt over chunks too, as far as there are tasks for more than the blocks.
     chunks = max(1, int(held.sparkSession.conf.get("spark.sql.shuffle.partitions")) // blocks)

@@ -1,6 +1,7 @@
 """Enrolments are either facts or quarantined with a reason; country names may be looked up without accents."""
 
 import os
+import random
 import tempfile
 
 from tablero.plans import countries, enrolments
@@ -37,3 +38,23 @@ def test_country_names_with_and_without_accents(spark):
     found = lambda **options: sorted(r["pedido"] for r in countries.country_population(table, asked, **options).collect())
     assert found() == ["PERÚ"]
     assert found(ignore_accents=True) == ["Espana", "PERÚ", "Peru\u0301", "peru"]
+
+
+def test_exam_slots_keep_clashing_subjects_apart(spark):
+    pick = random.Random(2)
+    rows = [(student, subject, 2024, 2025) for student in range(60) for subject in pick.sample(range(100, 125), pick.choice([1, 2, 3]))]
+    rows += [(99, subject, 2024, 2025) for subject in range(100, 106)] + [(1, 200, 2024, 2025), (500, 201, 2024, 2025), (1, 300, 2023, 2024)] + rows[:20]
+    found = {r["id_asignatura"]: (r["alumnos"], r["franja"]) for r in enrolments.exam_slots(Tables.of(spark, matricula=spark.createDataFrame(rows, SCHEMAS["matricula"]))).collect()}
+    students, clashes = {}, {}
+    for student, subject, year, _ in rows:
+        if year == 2024:
+            students.setdefault(subject, set()).add(student)
+    for a in students:
+        clashes[a] = {b for b in students if b != a and students[a] & students[b]}
+    assert {s: n for s, (n, _) in found.items()} == {s: len(who) for s, who in students.items()}
+    slot = {s: f for s, (_, f) in found.items()}
+    for subject, others in clashes.items():
+        assert slot[subject] not in {slot[o] for o in others}
+        assert set(range(1, slot[subject])) <= {slot[o] for o in others}
+    most = max(n for n in range(1, len(clashes) + 1) if sum(len(o) >= n - 1 for o in clashes.values()) >= n)
+    assert max(slot.values()) <= most
