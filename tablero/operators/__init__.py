@@ -14,6 +14,7 @@ from tablero.operators.relational import (
     not_in,
     reachable,
     running_totals,
+    spread_join,
     top_k,
     with_neighbour,
 )
@@ -42,6 +43,7 @@ __all__ = [
     "repeated_keys",
     "running_totals",
     "split",
+    "spread_join",
     "top_k",
     "with_neighbour",
 ]

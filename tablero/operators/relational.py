@@ -178,6 +178,17 @@ def nearest_value(
     return met.withColumn(name, F.coalesce(name, "_beyond")).drop("_key", "_period", "_from", "_beyond")
 
 
+def spread_join(rows: DataFrame, parents: DataFrame, key: str, by: str, how: str = "left", spread: int = 16) -> DataFrame:
+    """``rows`` joined with the parent row of their ``key``, where one key may hold a large share of all rows.
+
+    Each parent is repeated for ``spread`` buckets, and rows are dealt over them by the hash of ``by``, so the rows
+    of a busy key meet their parent in as many tasks.
+    """
+    repeated = parents.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    dealt = rows.withColumn("_bucket", F.pmod(F.hash(by), F.lit(spread)))
+    return dealt.join(repeated, [key, "_bucket"], how).drop("_bucket")
+
+
 def reachable(links: DataFrame, starts: DataFrame) -> DataFrame:
     """The nodes on the chains that begin at ``starts`` (id) and follow ``links`` (id, next), starts included.
 

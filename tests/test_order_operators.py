@@ -6,7 +6,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from tablero.operators.relational import nearest_value, reachable, with_neighbour
+from tablero.operators.relational import nearest_value, reachable, spread_join, with_neighbour
 from tablero.plans import rental_jobs
 from tablero.sources.schemas import SCHEMAS
 from tablero.sources.tables import Tables
@@ -25,6 +25,14 @@ def test_neighbours_and_nearest_values(spark):
             assert value[at] == next((v for _, _, _, v in others if v is not None), None)
 
 
+def test_spread_joins_equal_plain_ones(spark):
+    rows = spark.createDataFrame([(1 if i % 3 else i, i) for i in range(90)] + [(None, 500)], "k int, at int")
+    parents = spark.createDataFrame([(i, f"p{i}") for i in range(0, 60, 2)] + [(1, "one")], "k int, name string")
+    for how in ("left", "inner"):
+        plain = sorted(map(str, rows.join(parents, "k", how).collect()))
+        assert sorted(map(str, spread_join(rows, parents, "k", "at", how).collect())) == plain
+
+
 def test_only_nodes_on_the_chains_are_reached(spark):
     links = [(i, i + 3 if i + 3 < 300 else None) for i in range(300)] + [(900, 0), (901, None)]
     table = spark.createDataFrame(links, "id bigint, next bigint").repartition(3)
