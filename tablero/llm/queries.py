@@ -38,10 +38,10 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         one = lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])
         return F.array_join(F.transform(spans, one), ",")
 
-    counts = [
-        F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("bigint").alias(f"n_{kind}")
-        for i, kind in enumerate(personal_data.KINDS)
-    ]
+    def counted(number: int) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == number)).cast("bigint")
+
+    counts = [counted(i).alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(spelled("base"), 256).alias("base_sha256"), spelled("spans").alias("spans"))
 
 

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tablero.llm import lines, mixing, passages, personal_data, quality, sharding, simhash, toxicity, winnowing
+from tablero.llm import lines, mixing, passages, personal_data, quality, queries, sharding, simhash, toxicity, winnowing
 from tablero.llm.common import text_of
 
 SCHEMA = "doc_id bigint, text string, source string, n_lines string"
@@ -159,6 +159,14 @@ def test_personal_data_in_other_formats_is_found(spark):
     assert {t: [tuple(s) for s in out[i]] for i, t in rows if t in asked} == asked
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # Made-up numbers and addresses.
+    texts = ["1.2.3.4 and 5.6.7.8", "4539578763621486", "a@b.cd, c@d.ef, +1 212 555 0100", "+1 212 555 0100, 1.2.3.4, a@b.cd", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r["doc_id"]: (r["n_email"], r["n_ip"], r["n_card"], r["n_phone"]) for r in queries.find_personal_data(spark, str(tmp_path)).collect()}
+    assert found == {0: (0, 2, 0, 0), 1: (0, 0, 1, 0), 2: (2, 0, 0, 1), 3: (1, 1, 0, 1), 4: (0, 0, 0, 0)}
+
+
 def test_quality_counts_match_brute_force(docs, empty):
     for r in quality.score_quality(docs).collect():
         text = next(t or "" for i, t, *_ in ROWS if i == r["doc_id"])
