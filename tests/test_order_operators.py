@@ -33,6 +33,12 @@ def test_spread_joins_equal_plain_ones(spark):
         assert sorted(map(str, spread_join(rows, parents, "k", "at", how).collect())) == plain
 
 
+def test_repeated_parents_are_not_broadcast(spark):
+    rows, parents = spark.range(90).selectExpr("id % 7 k", "id at"), spark.range(7).selectExpr("id k", "id name")
+    assert "BroadcastHashJoin" in rows.join(parents, "k", "left")._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in spread_join(rows, parents, "k", "at")._jdf.queryExecution().executedPlan().toString()
+
+
 def test_only_nodes_on_the_chains_are_reached(spark):
     links = [(i, i + 3 if i + 3 < 300 else None) for i in range(300)] + [(900, 0), (901, None)]
     table = spark.createDataFrame(links, "id bigint, next bigint").repartition(3)
