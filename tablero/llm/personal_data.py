@@ -47,7 +47,6 @@ STEPPED = ("card", "phone")
 FEATURES = ("kind", "digits", "luhn", "octets", "address", "joined_left", "joined_right")
 _HINTS = r"(?i)(mail|card|visa|credit|phone|tel|call|mobile|contact|\bip\b|server|host)\W*\w*\W*$"
 PRECISION = 0.9
-SAMPLE = 20_000
 
 
 def _digits(hit: Column) -> Column:
@@ -161,7 +160,8 @@ def _best_apart(spans: Column) -> Column:
     return F.aggregate(spans, F.array(state), step, lambda states: F.element_at(states, -1)["spans"])
 
 
-def _with_features(proposals: DataFrame) -> DataFrame:
+def _measured(proposals: DataFrame) -> DataFrame:
+    """``proposals`` with a number for each of ``FEATURES``; all of them are flags or short counts."""
     digits, hit = _digits(F.col("hit")), F.col("hit")
     values = {
         "kind": reduce(lambda c, k: c.when(F.col("kind") == k, KINDS.index(k)), KINDS[1:], F.when(F.col("kind") == KINDS[0], 0)),
@@ -169,8 +169,21 @@ def _with_features(proposals: DataFrame) -> DataFrame:
         "luhn": _luhn(digits), "octets": _octets(hit), "address": (F.col("kind") == "email") & _passes(),
         "joined_left": F.col("before").rlike(r"[\w.-]$"), "joined_right": F.col("after").rlike(r"[\w]"),
     }
-    typed = proposals.withColumns({f"f_{name}": F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in values.items()})
-    return VectorAssembler(inputCols=[f"f_{name}" for name in FEATURES], outputCol="features").transform(typed)
+    return proposals.withColumns({f"f_{name}": F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in values.items()})
+
+
+def _with_features(measured: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=[f"f_{name}" for name in FEATURES], outputCol="features").transform(measured)
+
+
+def _examples(proposals: DataFrame) -> DataFrame:
+    """All labelled proposals, those with equal features, label and ``held`` as one row with their number ``n``.
+
+    Features take few values, so there are at most some hundred rows however many proposals there are.
+    """
+    held = F.pmod(F.xxhash64("id", "start"), F.lit(5)) == 0
+    labelled = _measured(proposals.filter("label is not null")).withColumn("held", held)
+    return labelled.groupBy("label", "held", *[f"f_{name}" for name in FEATURES]).agg(F.count(F.lit(1)).cast("double").alias("n"))
 
 
 def _probability(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
@@ -179,8 +192,8 @@ def _probability(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
 
 def _threshold(judged: DataFrame, precision: float) -> float:
     """The lowest of 100 probabilities from which on proposals are right often enough; 2 if none is."""
-    steps = judged.groupBy(F.floor(F.col("p") * 100).alias("step")).agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("good"))
-    best, n, good = 2.0, 0, 0.0
+    steps = judged.groupBy(F.floor(F.col("p") * 100).alias("step")).agg(F.sum("n").alias("n"), F.sum(F.col("label") * F.col("n")).alias("good"))
+    best, n, good = 2.0, 0.0, 0.0
     for row in sorted(steps.collect(), key=lambda r: -r["step"]):
         n, good = n + row["n"], good + row["good"]
         if good >= precision * n:
@@ -188,28 +201,28 @@ def _threshold(judged: DataFrame, precision: float) -> float:
     return best
 
 
-def find_spans(docs: DataFrame, id: str = "doc_id", text: str = "text", precision: float = PRECISION, sample: int = SAMPLE) -> DataFrame:
+def find_spans(docs: DataFrame, id: str = "doc_id", text: str = "text", precision: float = PRECISION) -> DataFrame:
     """(id, mark, kind, start, end, base): personal data in the whole texts, by code points.
 
     Rows with ``base`` come from exact formats; the others are proposals that the trees accept and
     that overlap no base span. Of those that overlap each other, the best set
-    is taken. The trees learn from at most ``sample`` examples, those with the smallest hashes, and a fifth of these sets the threshold. Without both right and wrong examples
+    is taken. All examples count: the trees learn from four fifths of them, and the rest sets the
+    threshold. Without both right and wrong examples
     there is nothing to learn, and only base spans are returned. Null texts have no spans; rows that
     repeat id and text are one document.
     """
     found = stored(matches(docs, id, text), "matches")
     base = found.filter("base").filter(_valid()).select("id", "mark", "kind", "start", "end")
     proposals = stored(_labelled(found.filter(~F.col("base")), base), "proposals")
-    chosen = proposals.filter("label is not null").orderBy(F.xxhash64("id", "mark", "start", "kind"), "start").limit(sample)
-    known = stored(chosen.withColumn("held", F.pmod(F.xxhash64("id", "start"), F.lit(5)) == 0), "proposal-sample")
+    known = stored(_examples(proposals), "examples")
     result = base.withColumn("base", F.lit(True))
     if known.filter(~F.col("held")).select("label").distinct().count() < 2:
         return result
-    learner = GBTClassifier(labelCol="label", maxIter=8, maxDepth=3, seed=7)
+    learner = GBTClassifier(labelCol="label", weightCol="n", maxIter=8, maxDepth=3, seed=7)
     model = learner.fit(_with_features(known.filter(~F.col("held"))))
     least = _threshold(_probability(model, _with_features(known.filter("held"))), precision)
     open_ones = proposals.filter("free and (label is null or label = 1)")
-    new = _probability(model, _with_features(open_ones)).filter(F.col("p") >= least)
+    new = _probability(model, _with_features(_measured(open_ones))).filter(F.col("p") >= least)
     ordered = Window.partitionBy("id", "mark").orderBy("start", "end", "kind")
     reached = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.coalesce((F.col("start") >= reached).cast("int"), F.lit(1))

@@ -167,6 +167,17 @@ def test_personal_data_is_counted_by_kind(spark, tmp_path):
     assert found == {0: (0, 2, 0, 0), 1: (0, 0, 1, 0), 2: (2, 0, 0, 1), 3: (1, 1, 0, 1), 4: (0, 0, 0, 0)}
 
 
+def test_every_example_of_personal_data_counts(spark):
+    # Made-up card numbers: 25,000 right ones and as many with a wrong check digit.
+    rows = spark.range(50_000).select(
+        "id", F.xxhash64("id").alias("mark"), F.lit("card").alias("kind"), F.lit(5).cast("bigint").alias("start"), F.lit("").alias("before"), F.lit("").alias("after"),
+        F.when(F.col("id") % 2 == 0, "4539578763621486").otherwise("4539578763621487").alias("hit"), (1.0 - F.col("id") % 2).alias("label"),
+    )
+    known = personal_data._examples(rows).collect()
+    assert len(known) == 4 and {(r["label"], r["f_luhn"]) for r in known} == {(0.0, 0.0), (1.0, 1.0)}
+    assert sum(r["n"] for r in known) == 50_000 and 0 < sum(r["n"] for r in known if r["held"]) < 12_000
+
+
 def test_quality_counts_match_brute_force(docs, empty):
     for r in quality.score_quality(docs).collect():
         text = next(t or "" for i, t, *_ in ROWS if i == r["doc_id"])
