@@ -51,14 +51,14 @@ def check_keys(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]
 def dangling_references(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Values of ``child.column`` absent from ``parent.parent_column``, with their row counts.
 
-    Child values are counted first (partial aggregation absorbs hot values), so the anti join sees
-    one row per distinct value. Null child values pass.
+    The values of both sides are grouped together once, so a task holds each value a single time, and
+    partial aggregation absorbs values that many rows share. Null child values pass.
     """
-    counts = child.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n_rows"))
-    parents = parent.select(F.col(parent_column).alias("_p")).distinct()
-    return counts.join(parents, counts[column] == F.col("_p"), "left_anti").select(
-        F.col(column).cast("bigint").alias("missing_id"), "n_rows"
-    )
+    values = child.select(F.col(column).cast("bigint").alias("missing_id"), F.lit(1).cast("bigint").alias("_n"))
+    parents = parent.select(F.col(parent_column).cast("bigint").alias("missing_id"), F.lit(None).cast("bigint").alias("_n"))
+    both = values.unionAll(parents).filter(F.col("missing_id").isNotNull())
+    counts = both.groupBy("missing_id").agg(F.count("_n").alias("n_rows"), F.count(F.lit(1)).alias("_all"))
+    return counts.filter(F.col("n_rows") == F.col("_all")).select("missing_id", "n_rows")
 
 
 def check_references(
