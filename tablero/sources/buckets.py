@@ -12,9 +12,11 @@ from tablero.sources.tables import Tables
 BUCKETS = 64  # for new stores; tables that are joined must have the same number
 
 
-def write_buckets(df: DataFrame, path: str, key: str, buckets: int = BUCKETS) -> DataFrame:
-    """Write ``df`` to the new folder ``path`` in ``buckets`` buckets by ``key`` and return it as stored."""
+def write_buckets(df: DataFrame, path: str, key: str, buckets: int = BUCKETS, distinct: bool = False) -> DataFrame:
+    """Write ``df``, or its distinct rows, to the new folder ``path`` in ``buckets`` buckets by ``key`` and return it as stored."""
     dealt = df.repartition(buckets, key)  # each task then writes one file, sorted, for its bucket
+    if distinct:
+        dealt = dealt.distinct()  # equal rows are in one bucket already
     name = f"bucketed_{uuid.uuid4().hex}"
     dealt.write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
     return df.sparkSession.table(name)
@@ -41,6 +43,6 @@ def bucket_rentals(db: Tables, out: str, buckets: int = BUCKETS) -> Tables:
     Reports that join the two, or count either by rental, then read matching buckets side by side.
     """
     return db.with_tables(
-        alquiler=write_buckets(db.alquiler.distinct(), f"{out}/alquiler", "id_alquiler", buckets),
-        pago=write_buckets(db.pago.distinct(), f"{out}/pago", "id_alquiler", buckets),
+        alquiler=write_buckets(db.alquiler, f"{out}/alquiler", "id_alquiler", buckets, distinct=True),
+        pago=write_buckets(db.pago, f"{out}/pago", "id_alquiler", buckets, distinct=True),
     )
