@@ -165,7 +165,7 @@ class PieceTable:
             starts, hashes, match = starts[match >= 0], hashes[match >= 0], match[match >= 0]
             piece = self.found[match]
             whole = piece >= 0
-            edges.append(np.stack([place[starts[whole]], starts[whole], starts[whole] + length, piece[whole]]))
+            edges.append(np.stack([place[starts[whole]], starts[whole], starts[whole] + length, piece[whole]]).astype(np.int32))
         edges = np.concatenate(edges, axis=1)
         edges = edges[:, np.argsort(edges[0], kind="stable")]
         last, back = np.full(len(codes) + 1, -1), np.full(len(codes) + 1, -1)
@@ -220,8 +220,12 @@ class PieceTable:
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``ids`` spell, without the blank that encoding puts in front."""
-        text = b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace")
-        return text[1:] if text.startswith(" ") else text
+        return _spell(self.spelled, ids)
+
+
+def _spell(spelled: list[bytes], ids: list[int]) -> str:
+    text = b"".join(map(spelled.__getitem__, ids)).decode("utf-8", "replace")
+    return text[1:] if text.startswith(" ") else text
 
 
 def encode(docs: DataFrame, table: PieceTable, text: str = "text", name: str = "pieces") -> DataFrame:
@@ -239,12 +243,14 @@ def encode(docs: DataFrame, table: PieceTable, text: str = "text", name: str = "
 def decode(docs: DataFrame, table: PieceTable, pieces: str = "pieces", name: str = "text") -> DataFrame:
     """``docs`` with the text that the ids in ``pieces`` spell; a null array gives an empty text.
 
-    This undoes :func:`encode` for every text without U+2581, which pieces use for the blank.
+    This undoes :func:`encode` for every text without U+2581, which pieces use for the blank. Tasks get only
+    what the pieces spell, not the tables for encoding.
     """
+    spelled = table.spelled
 
     @F.arrow_udf("string")
     def texts(arrays: pa.Array) -> pa.Array:
         values, offsets = arrays.values.to_numpy(), arrays.offsets.to_pylist()
-        return pa.array([table.decode(values[a:b].tolist()) for a, b in zip(offsets, offsets[1:])], pa.string())
+        return pa.array([_spell(spelled, values[a:b].tolist()) for a, b in zip(offsets, offsets[1:])], pa.string())
 
     return docs.withColumn(name, texts(F.coalesce(F.col(pieces), F.array().cast("array<int>"))))

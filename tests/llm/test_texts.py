@@ -2,6 +2,7 @@
 
 import os
 import re
+import types
 
 import numpy as np
 import pytest
@@ -110,3 +111,9 @@ def test_restoring_undoes_look_alikes_spacing_and_repetition():
     for text in ("an 1D10T!", "an i d i o t here", "idiooot", "(idiot)", "idiots"):
         assert scorer.score(text) == pytest.approx(0.9), text
     assert scorer.score("a 1.5 idea, plain and simple 192.168.0.1") == 0.0
+
+
+def test_decoding_needs_only_what_pieces_spell(spark):
+    spelled = types.SimpleNamespace(spelled=[b"", b" one", b" two", "é".encode()])
+    rows = spark.createDataFrame([([1, 2, 3],), ([],), (None,)], "pieces array<int>")
+    assert [r["text"] for r in pieces.decode(rows, spelled).collect()] == ["one twoé", "", ""]
