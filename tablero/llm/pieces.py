@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,7 @@ _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 _CACHE = 300_000  # words that a task remembers, none longer than _LONG characters
 _JOINS = 500_000  # pairs of pieces that a task remembers
 _BLOCK = 1 << 20  # characters of text whose words are looked up together
+_TOGETHER = 20_000  # words in one lattice
 _LONG = 40  # longer words are encoded on their own
 _BASE, _SEED = np.uint64(0x9E3779B97F4A7C15), np.uint64(0x51ED270B)
 
@@ -191,19 +193,25 @@ class PieceTable:
         ends = np.cumsum(path)[first + sizes] * 4
         return [ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of whole texts as 32-bit integers; an empty text has none."""
-        out: list[bytes] = []
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of whole texts as 32-bit integers, text by text; an empty text has none.
+
+        Only a block of texts is held at a time, however many there are.
+        """
         waiting: list[list[str]] = []
         size = 0
-        for i, text in enumerate(texts, 1):
+        for text in texts:
             waiting.append(_WORDS.findall(_SPACE + text.replace(" ", _SPACE)) if text else [])
             size += len(text)
-            if size >= _BLOCK or i == len(texts):
-                self._learn({w for words in waiting for w in words})
-                out += [b"".join(map(self.known.__getitem__, words)) for words in waiting]
+            if size >= _BLOCK:
+                yield from self._encode_block(waiting)
                 waiting, size = [], 0
-        return out
+        yield from self._encode_block(waiting)
+
+    def _encode_block(self, texts: list[list[str]]) -> Iterator[bytes]:
+        self._learn({w for words in texts for w in words})
+        for words in texts:
+            yield b"".join(map(self.known.__getitem__, words))
 
     def _learn(self, words: set[str]) -> None:
         if len(self.known) >= _CACHE:
@@ -212,20 +220,17 @@ class PieceTable:
         unknown = "".join(c for c in set().union(*new) if c not in self.ids)
         spelled = re.compile(f"[{re.escape(unknown)}]").search if unknown else lambda word: None
         plain = [w for w in new if len(w) <= _LONG and not spelled(w)]
-        if plain:
-            self.known.update(zip(plain, self.encode_words(plain)))
+        for at in range(0, len(plain), _TOGETHER):
+            some = plain[at : at + _TOGETHER]
+            self.known.update(zip(some, self.encode_words(some)))
         for word in new:
             if word not in self.known:
                 self.known[word] = np.array(self.encode_word(word), np.int32).tobytes()
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``ids`` spell, without the blank that encoding puts in front."""
-        return _spell(self.spelled, ids)
-
-
-def _spell(spelled: list[bytes], ids: list[int]) -> str:
-    text = b"".join(map(spelled.__getitem__, ids)).decode("utf-8", "replace")
-    return text[1:] if text.startswith(" ") else text
+        text = b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace")
+        return text[1:] if text.startswith(" ") else text
 
 
 def encode(docs: DataFrame, table: PieceTable, text: str = "text", name: str = "pieces") -> DataFrame:
@@ -233,9 +238,11 @@ def encode(docs: DataFrame, table: PieceTable, text: str = "text", name: str = "
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        packed = table.encode(texts.to_pylist())
-        offsets = np.concatenate(([0], np.cumsum([len(p) // 4 for p in packed]))).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+        packed, ends = bytearray(), [0]
+        for found in table.encode(text.as_py() for text in texts):
+            packed += found
+            ends.append(len(packed) // 4)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(packed, np.int32)))
 
     return docs.withColumn(name, ids(text_of(text)))
 
@@ -243,14 +250,10 @@ def encode(docs: DataFrame, table: PieceTable, text: str = "text", name: str = "
 def decode(docs: DataFrame, table: PieceTable, pieces: str = "pieces", name: str = "text") -> DataFrame:
     """``docs`` with the text that the ids in ``pieces`` spell; a null array gives an empty text.
 
-    This undoes :func:`encode` for every text without U+2581, which pieces use for the blank. Tasks get only
-    what the pieces spell, not the tables for encoding.
+    This undoes :func:`encode` for every text without U+2581, which pieces use for the blank. It is a plain
+    Spark expression that looks ids up in a constant list, so tasks need no Python process for it.
     """
-    spelled = table.spelled
-
-    @F.arrow_udf("string")
-    def texts(arrays: pa.Array) -> pa.Array:
-        values, offsets = arrays.values.to_numpy(), arrays.offsets.to_pylist()
-        return pa.array([_spell(spelled, values[a:b].tolist()) for a, b in zip(offsets, offsets[1:])], pa.string())
-
-    return docs.withColumn(name, texts(F.coalesce(F.col(pieces), F.array().cast("array<int>"))))
+    spelled = F.split(F.lit(",".join(p.hex() for p in table.spelled)), ",")
+    parts = F.transform(F.coalesce(pieces, F.array().cast("array<int>")), lambda i: F.unhex(F.element_at(spelled, i + 1)).cast("string"))
+    written = docs.withColumn(name, F.make_valid_utf8(F.array_join(parts, "")))
+    return written.withColumn(name, F.when(F.startswith(name, F.lit(" ")), F.substring(name, 2, 2**31 - 1)).otherwise(F.col(name)))

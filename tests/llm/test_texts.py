@@ -102,6 +102,12 @@ def test_pieces_equal_the_models_own_encoding_and_decode_to_the_text(table):
     assert [table.decode(ids) for ids in encoded] == TEXTS
 
 
+def test_encoding_holds_only_a_block_of_texts(table):
+    read = []
+    texts = (read.append(i) or f"text {i} " * 10_000 for i in range(100))
+    assert next(table.encode(texts)) and len(read) < 20
+
+
 def test_restoring_undoes_look_alikes_spacing_and_repetition():
     model = toxicity.log_model(toxicity.letter_trigrams(["you stupid idiot, what a moron and a pathetic loser"] * 50))
     # Made-up insults, disguised for the test.
@@ -117,3 +123,11 @@ def test_decoding_needs_only_what_pieces_spell(spark):
     spelled = types.SimpleNamespace(spelled=[b"", b" one", b" two", "é".encode()])
     rows = spark.createDataFrame([([1, 2, 3],), ([],), (None,)], "pieces array<int>")
     assert [r["text"] for r in pieces.decode(rows, spelled).collect()] == ["one twoé", "", ""]
+
+
+def test_decoding_runs_without_python_and_equals_the_tables(spark, table):
+    broken = [table.bytes[b] for b in (0xE2, 0x82, 0x41, 0xFF, 0xC3, 0xC3, 0xA9)]
+    ids = [np.frombuffer(b, np.int32).tolist() for b in table.encode(["", "  two blanks", *TEXTS])] + [broken]
+    decoded = pieces.decode(spark.createDataFrame([(i, row) for i, row in enumerate(ids)], "id int, pieces array<int>"), table)
+    assert "EvalPython" not in decoded._jdf.queryExecution().executedPlan().toString()
+    assert [r["text"] for r in decoded.orderBy("id").collect()] == [table.decode(row) for row in ids]
