@@ -9,6 +9,7 @@ snapshot or replaces the partitions its run owns.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,9 @@ from tablero.functions.numeric import zero_if_null
 from tablero.operators.guards import ensure_accepted, label
 from tablero.operators.relational import distinct_by_key, first_per_key, nearest_value, reachable
 from tablero.plans.rentals import copies, film_categories, paid_rental_ids, payments_per_rental, rentals
-from tablero.session import output_dir
+from tablero.session import output_dir, session_for_rows
 from tablero.sources.schemas import SCHEMAS
-from tablero.sources.sinks import replace_partition, replace_partitions, write_snapshot
+from tablero.sources.sinks import read_back, replace_partition, replace_partitions, write_snapshot
 from tablero.sources.tables import Tables
 
 HAS_DEBT = "El cliente tiene saldo pendiente y no puede realizar un nuevo alquiler."
@@ -436,7 +437,12 @@ def run_rental_insert_guard(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_debt_rule_replay(spark: SparkSession, path: str) -> DataFrame:
-    return debt_rule_replay(Tables.at(spark, path))
+    """The replay as written, with shuffle partitions that follow the number of rentals."""
+    wide = session_for_rows(spark, Tables.at(spark, path).alquiler.count())
+    out = output_dir(spark, "rentals", "deudas", uuid.uuid4().hex)
+    replay = debt_rule_replay(Tables.at(wide, path))
+    replay.write.parquet(out)
+    return read_back(spark, out, replay.schema)
 
 
 def run_rental_facts(spark: SparkSession, path: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablero.operators.relational import nearest_value, reachable, spread_join, with_neighbour
 from tablero.plans import rental_jobs
+from tablero.session import session_for_rows
 from tablero.sources.schemas import SCHEMAS
 from tablero.sources.tables import Tables
 
@@ -47,6 +48,24 @@ def test_only_nodes_on_the_chains_are_reached(spark):
     assert reachable(table, starts.limit(0)).count() == 0
 
 
+def test_ended_chains_are_spread_over_tasks(spark):
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    own = spark.newSession()
+    for key, value in plain.items():
+        own.conf.set(key, value)
+    links = own.range(1000).selectExpr("id", "IF(id % 100 = 0, id + 1, NULL) AS next")
+    files = reachable(links, own.range(1000)).groupBy(F.input_file_name()).count().collect()
+    assert len(files) > 1 and max(r["count"] for r in files) < 500
+
+
+def test_shuffles_follow_the_number_of_rows(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    wide = session_for_rows(spark, 2_000_001)
+    assert wide.conf.get("spark.sql.shuffle.partitions") == "11" and wide.conf.get("spark.sql.session.timeZone") == "UTC"
+    assert session_for_rows(spark, 5).conf.get("spark.sql.shuffle.partitions") == before
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_a_payment_between_two_rentals_frees_the_customer(spark):
     day = lambda d: dt.datetime(2025, 1, d)
     rentals = [(1, 7, day(1)), (2, 7, day(3)), (3, 7, day(5)), (4, 7, day(6)), (5, 7, day(6)), (6, 7, day(9)), (7, 8, day(2)), (8, 8, day(2)), (9, 9, day(1)), (10, 9, day(1))]
